@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigia.functions.numbers import int_from_text, safe_div
-from vigia.functions.paths import file_number, folder_year
 from vigia.functions.places import state_of
 from vigia.sources.landing import dengue_lines
 
@@ -26,9 +25,10 @@ SILVER_CASE_COLUMNS = [
 
 
 def resolved_geocode() -> F.Column:
-    """The row's geocode, or the file's when the row says 0 or nothing."""
+    """The row's geocode, or the file's when the row says 0 or nothing
+    (expects the ``_file_geocode`` path fact of ``dengue_lines``)."""
     own = F.col("Localidade_id").cast("bigint")
-    return F.coalesce(F.when(own != 0, own), file_number("file_path"))
+    return F.coalesce(F.when(own != 0, own), F.col("_file_geocode"))
 
 
 def silver_cases(current: DataFrame, places: DataFrame, years: Iterable[int] = DEFAULT_YEARS,
@@ -45,7 +45,6 @@ def silver_cases(current: DataFrame, places: DataFrame, years: Iterable[int] = D
     rows = (
         dengue_lines(current)
         .withColumn("geocode", resolved_geocode())
-        .withColumn("_year", folder_year("file_path"))
         .withColumn("_week", week)
         .filter(F.col("geocode").isNotNull() & F.col("_week").between(1, 53) & F.col("_year").isin(years))
     )
@@ -120,8 +119,8 @@ def clean_and_dedupe(current: DataFrame) -> DataFrame:
     """Fast bronze cleaning: dengue lines with date, week and place; missing
     counts become 0; exact duplicates removed."""
     rows = dengue_lines(current).select(
-        file_number("file_path").alias("municipio_code"),
-        folder_year("file_path").alias("ano"),
+        F.col("_file_geocode").alias("municipio_code"),
+        F.col("_year").alias("ano"),
         F.col("data_iniSE"),
         F.col("SE"),
         F.coalesce(int_from_text("casos"), F.lit(0)).alias("casos"),

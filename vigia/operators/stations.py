@@ -22,13 +22,19 @@ def places_with_state(places: DataFrame) -> DataFrame:
 
 
 def _matches(stations: DataFrame, places: DataFrame, match_state: bool) -> DataFrame:
+    """Every station with the geocodes its names match (NULL when none).
+
+    A left join keeps the station side free of inferred filters, so name
+    folding runs once per distinct station name, not once per landed line.
+    """
     s = stations.withColumn("_key", fold_name("estacao_nome")).alias("s")
     p = places_with_state(places).withColumn("_key", fold_name("nome_municipio")).alias("p")
     cond = F.col("s._key") == F.col("p._key")
     if match_state:
         cond = cond & (F.col("s.uf") == F.col("p.uf"))
-    return s.join(p, cond, "inner").select(
-        F.col("s.estacao_id").alias("estacao_id"), F.col("p.geocode").alias("geocode")
+    return s.join(p, cond, "left").select(
+        F.col("s.estacao_id").alias("estacao_id"), F.col("s.estacao_nome").alias("estacao_nome"),
+        F.col("s.uf").alias("uf"), F.col("p.geocode").alias("geocode"),
     )
 
 
@@ -36,13 +42,16 @@ def station_map(stations: DataFrame, places: DataFrame, match_state: bool = True
     """Station -> geocode by accent-folded name, within the station's state by
     default. One row per matched station; the smallest matching geocode wins
     over all names seen for the station. Unmatched stations are absent."""
-    return _matches(stations, places, match_state).groupBy("estacao_id").agg(F.min("geocode").alias("geocode"))
+    best = _matches(stations, places, match_state).groupBy("estacao_id").agg(F.min("geocode").alias("geocode"))
+    return best.filter(F.col("geocode").isNotNull() & F.col("estacao_id").isNotNull())
 
 
 def unmapped_stations(stations: DataFrame, places: DataFrame, match_state: bool = True) -> DataFrame:
     """Stations that match no municipality under any of their names."""
-    matched = _matches(stations, places, match_state).select("estacao_id").distinct()
-    return stations.join(matched, "estacao_id", "left_anti").select("estacao_id", "estacao_nome", "uf").distinct()
+    m = _matches(stations, places, match_state)
+    unmatched = m.groupBy("estacao_id").agg(F.count("geocode").alias("_hits")).filter(
+        (F.col("_hits") == 0) & F.col("estacao_id").isNotNull())
+    return stations.join(unmatched, "estacao_id", "left_semi").select("estacao_id", "estacao_nome", "uf").distinct()
 
 
 def apply_seed(mapping: DataFrame, seed: DataFrame) -> DataFrame:

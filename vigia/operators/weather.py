@@ -48,20 +48,36 @@ SILVER_MEASURES = {
 READING_KEY = ["estacao_id", "data_medicao", "hora_utc"]
 
 
+def file_facts(lines: DataFrame) -> DataFrame:
+    """Facts encoded in each station file's path, parsed once per distinct
+    file instead of once per line: file name, state, station, year folder
+    and the start date in the name."""
+    files = lines.select("file_path").distinct().withColumn("filename", file_name("file_path"))
+    return files.select(
+        "file_path", "filename",
+        station_part("filename", "uf").alias("uf"),
+        station_part("filename", "station").alias("estacao_id"),
+        plain_year_folder("file_path").alias("ano"),
+        station_start_date("filename").alias("_start"),
+    )
+
+
 def dated_lines(lines: DataFrame) -> DataFrame:
     """Data lines with a valid date and hour, with station facts from the
-    file name. Metadata, header and trailing empty lines drop out here."""
-    return (
-        lines.withColumn("filename", file_name("file_path"))
-        .withColumn("data_medicao", reading_date("data"))
+    file name. Metadata, header and trailing empty lines drop out here.
+
+    The per-file facts table has one row per station file; the planner
+    broadcasts it when its measured size allows, so lines are not shuffled
+    for this join.
+    """
+    dated = (
+        lines.withColumn("data_medicao", reading_date("data"))
         .withColumn("_hora", reading_hour("hora_utc"))
         .filter(F.col("data_medicao").isNotNull() & F.col("_hora").isNotNull())
         .withColumn("hora_utc", F.col("_hora"))
-        .withColumn("uf", station_part("filename", "uf"))
-        .withColumn("estacao_id", station_part("filename", "station"))
-        .withColumn("ano", plain_year_folder("file_path"))
         .drop("_hora")
     )
+    return dated.join(file_facts(lines), "file_path", "inner")
 
 
 def latest_line_per_hour(dated: DataFrame, payload: list[str]) -> DataFrame:
@@ -72,19 +88,18 @@ def latest_line_per_hour(dated: DataFrame, payload: list[str]) -> DataFrame:
     as a partial aggregate, so repeated landings of a busy station collapse
     before the shuffle and no group is ever sorted whole.
     """
-    ranked = dated.withColumn("_start", station_start_date("filename"))
     best = F.max(F.struct(
         F.col("_start"), F.col("filename"), F.col("line_no"),
         *[F.col(c) for c in payload if c not in ("filename",)],
     )).alias("_best")
-    out = ranked.groupBy(*READING_KEY).agg(best)
+    out = dated.groupBy(*READING_KEY).agg(best)
     return out.select(*READING_KEY, "_best.*").drop("_start", "line_no")
 
 
 def silver_weather(lines: DataFrame) -> DataFrame:
     """Hourly silver weather: one row per (estacao_id, data_medicao, hora_utc)."""
     dated = dated_lines(lines).select(
-        "uf", "estacao_id", "filename", "data_medicao", "hora_utc", "ano", "line_no",
+        "uf", "estacao_id", "filename", "data_medicao", "hora_utc", "ano", "line_no", "_start",
         *[decimal_comma(src).alias(dst) for dst, src in SILVER_MEASURES.items()],
     )
     best = latest_line_per_hour(dated, ["uf", "filename", "ano", *SILVER_MEASURES])
@@ -103,7 +118,7 @@ def hourly_extremes(lines: DataFrame) -> DataFrame:
     }
     cols = {**SILVER_MEASURES, **extra}
     dated = dated_lines(lines).select(
-        "uf", "estacao_id", "filename", "data_medicao", "hora_utc", "ano", "line_no",
+        "uf", "estacao_id", "filename", "data_medicao", "hora_utc", "ano", "line_no", "_start",
         *[decimal_comma(src).alias(dst) for dst, src in cols.items()],
     )
     return latest_line_per_hour(dated, ["uf", "filename", "ano", *cols])
@@ -120,10 +135,12 @@ def readings_wide(lines: DataFrame) -> DataFrame:
 
 
 def station_names(lines: DataFrame) -> DataFrame:
-    """Distinct (estacao_id, uf, estacao_nome) named by station file names."""
+    """Distinct (estacao_id, uf, estacao_nome) named by station file names
+    (NULL parts for names that do not follow the pattern). Names are
+    parsed once per distinct file name."""
     names = lines.select(file_name("file_path").alias("filename")).distinct()
     return names.select(
         station_part("filename", "station").alias("estacao_id"),
         station_part("filename", "uf").alias("uf"),
         station_part("filename", "name").alias("estacao_nome"),
-    ).filter(F.col("estacao_id").isNotNull()).distinct()
+    ).distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.paths import folder_value
+from vigia.functions.paths import file_number, folder_value, folder_year
 
 VERSION_KEY = ["file_path", "file_modified"]
 
@@ -29,19 +29,31 @@ def current_case_lines(reports: DataFrame) -> DataFrame:
     version of each file, columns unchanged.
 
     Older versions contribute nothing, not even lines the newer one lacks.
-    A version landed twice yields each of its lines once. The semi join keys
-    on the version, not the file, so a heavily refreshed file spreads over
-    many tasks instead of landing in one.
+    A version landed twice yields each of its lines once: lines equal in
+    (file_path, file_modified, line_no) are whole copies, so a plain
+    ``distinct`` (a hash aggregate with map-side combine, no sort) removes
+    them. The semi join keys on the version, not the file, so a heavily
+    refreshed file spreads over many tasks instead of landing in one.
     """
-    cols = reports.columns
     current = reports.join(latest_versions(reports), VERSION_KEY, "left_semi")
-    return current.dropDuplicates(["file_path", "file_modified", "line_no"]).select(*cols)
+    return current.distinct()
 
 
-def disease_of(path_col: str = "file_path"):
-    return folder_value(path_col, "disease")
+def case_file_facts(lines: DataFrame) -> DataFrame:
+    """Facts in each case file's path, parsed once per distinct file:
+    disease and year folders and the geocode naming the file."""
+    files = lines.select("file_path").distinct()
+    return files.select(
+        "file_path",
+        folder_value("file_path", "disease").alias("_disease"),
+        folder_year("file_path").alias("_year"),
+        file_number("file_path").alias("_file_geocode"),
+    )
 
 
 def dengue_lines(current: DataFrame) -> DataFrame:
-    """Lines of dengue files only."""
-    return current.filter(disease_of() == "dengue")
+    """Lines of dengue files only, with the path facts ``_year`` and
+    ``_file_geocode``. The facts table has one row per file; the planner
+    broadcasts it when its measured size allows."""
+    facts = case_file_facts(current).filter(F.col("_disease") == "dengue").drop("_disease")
+    return current.join(facts, "file_path", "inner")

@@ -91,7 +91,7 @@ def stream_silver_weather(spark: SparkSession, landing: str, schema, out: str, s
 
     def ranked_lines(lines: DataFrame) -> DataFrame:
         dated = weather_ops.dated_lines(lines).select(
-            "uf", "estacao_id", "filename", "data_medicao", "hora_utc", "ano", "line_no",
+            "uf", "estacao_id", "filename", "data_medicao", "hora_utc", "ano", "line_no", "_start",
             *[weather_ops.decimal_comma(src).alias(dst) for dst, src in weather_ops.SILVER_MEASURES.items()])
         return dated
 
@@ -115,7 +115,6 @@ def stream_silver_weather(spark: SparkSession, landing: str, schema, out: str, s
 
 def _best(rows: DataFrame, payload: list[str]) -> DataFrame:
     """Winning line per station-hour, keeping line_no for later merges."""
-    ranked = rows.withColumn("_start", weather_ops.station_start_date("filename"))
     best = F.max(F.struct(F.col("_start"), F.col("filename"), F.col("line_no"),
                           *[F.col(c) for c in payload if c != "filename"])).alias("_best")
-    return ranked.groupBy(*weather_ops.READING_KEY).agg(best).select(*weather_ops.READING_KEY, "_best.*").drop("_start")
+    return rows.groupBy(*weather_ops.READING_KEY).agg(best).select(*weather_ops.READING_KEY, "_best.*")
