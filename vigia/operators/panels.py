@@ -33,6 +33,21 @@ CASE_ORDER = ["ano_epidemiologico", "semana_epidemiologica"] + [
 ]
 
 
+# Readings carry at most a few decimals; summing them as decimals is exact,
+# so weekly totals do not depend on the order rows reach an aggregate.
+EXACT = "decimal(30,10)"
+
+
+def exact_sum(col: str) -> F.Column:
+    """Sum of a double column computed exactly, returned as double."""
+    return F.sum(F.col(col).cast(EXACT)).cast("double")
+
+
+def exact_avg(col: str) -> F.Column:
+    """Mean of a double column from an exact sum, returned as double."""
+    return F.try_divide(F.sum(F.col(col).cast(EXACT)), F.count(col)).cast("double")
+
+
 def geocode_readings(readings: DataFrame, mapping: DataFrame) -> DataFrame:
     """Readings of mapped stations with their municipality.
 
@@ -54,10 +69,10 @@ def weekly_climate(readings: DataFrame, mapping: DataFrame, calendar: str = "epi
     tmin = "temp_min_hora" if extremes else "temperatura_c"
     tmax = "temp_max_hora" if extremes else "temperatura_c"
     weekly = geo.groupBy("geocode", "_key").agg(
-        F.avg("temperatura_c").alias("inmet_temp_media"),
+        exact_avg("temperatura_c").alias("inmet_temp_media"),
         F.min(tmin).alias("inmet_temp_min"),
         F.max(tmax).alias("inmet_temp_max"),
-        F.sum("precipitacao_mm").alias("inmet_precip_tot"),
+        exact_sum("precipitacao_mm").alias("inmet_precip_tot"),
     )
     weekly = add_lags(weekly, "inmet_temp_media", N_LAGS, ["geocode"], ["_key"])
     return add_lags(weekly, "inmet_precip_tot", N_LAGS, ["geocode"], ["_key"])

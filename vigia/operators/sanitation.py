@@ -59,7 +59,7 @@ def silver_sanitation(raw: DataFrame) -> DataFrame:
     def col(name: str, kind: str = "double"):
         return F.col(f"`{lowered[name]}`").cast(kind) if name in lowered else F.lit(None).cast(kind)
 
-    year = F.coalesce(F.floor(safe_double(col("ano", "string"))).try_cast("int"), F.lit(0))
+    year = F.coalesce(safe_double(col("ano", "string")).try_cast("int"), F.lit(0))
     return raw.select(
         year.alias("ano"),
         col("id_municipio", "string").alias("id_municipio"),

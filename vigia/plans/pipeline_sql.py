@@ -129,8 +129,9 @@ def _climate_cte(name: str, key: str, extremes: bool = False) -> str:
     return f"""{name} AS (
         SELECT *, {lags} FROM (
           SELECT m.geocode, {key.format(d='r.data_medicao')} AS wk,
-            avg(r.temperatura_c) AS inmet_temp_media, min(r.{tmin}) AS inmet_temp_min,
-            max(r.{tmax}) AS inmet_temp_max, sum(r.precipitacao_mm) AS inmet_precip_tot
+            CAST(sum(CAST(r.temperatura_c AS DECIMAL(30,10))) / count(r.temperatura_c) AS DOUBLE) AS inmet_temp_media,
+            min(r.{tmin}) AS inmet_temp_min, max(r.{tmax}) AS inmet_temp_max,
+            CAST(sum(CAST(r.precipitacao_mm AS DECIMAL(30,10))) AS DOUBLE) AS inmet_precip_tot
           FROM silver_weather r JOIN station_map m ON m.estacao_id = r.estacao_id
           GROUP BY 1, 2))"""
 
@@ -226,3 +227,115 @@ SILVER_WEATHER_SQL = statement(
 SILVER_CASES_SQL = statement(["silver_cases"], "SELECT * FROM silver_cases")
 WEEKLY_PANEL_SQL = statement(["weekly_panel"], "SELECT * FROM weekly_panel")
 WEEKLY_PANEL_LEGACY_SQL = statement(["weekly_panel_legacy"], "SELECT * FROM weekly_panel_legacy")
+
+_SAN_COLS = [
+    ("populacao_atendida_agua", "agua_pop_atendida_total"),
+    ("populacao_urbana_atendida_agua", "agua_pop_atendida_urbana"),
+    ("populacao_atentida_esgoto", "esgoto_pop_atendida_total"),
+    ("populacao_urbana_atendida_esgoto", "esgoto_pop_atendida_urbana"),
+    ("indice_atendimento_total_agua", "agua_cobertura_total_pct"),
+    ("indice_atendimento_urbano_agua", "agua_cobertura_urbana_pct"),
+    ("indice_coleta_esgoto", "esgoto_cobertura_total_pct"),
+    ("indice_tratamento_esgoto", "esgoto_tratamento_pct"),
+    ("indice_perda_distribuicao_agua", "agua_perda_distribuicao_pct"),
+    ("volume_agua_produzido", "agua_volume_produzido_1000m3"),
+    ("volume_esgoto_coletado", "esgoto_volume_coletado_1000m3"),
+    ("populacao_urbana", "populacao_urbana"),
+    ("investimento_total_municipio", "investimento_total_municipio"),
+    ("investimento_total_prestador", "investimento_total_prestador"),
+]
+SAN_OUT = ["sigla_uf"] + [b for _, b in _SAN_COLS]
+
+CTES["silver_sanitation"] = f"""silver_sanitation AS (
+    SELECT COALESCE(TRY_CAST(trunc(TRY_CAST(trim(Ano) AS DOUBLE)) AS INTEGER), 0) AS ano,
+      CAST(ID_Municipio AS VARCHAR) AS id_municipio, CAST(Sigla_UF AS VARCHAR) AS sigla_uf,
+      {", ".join(f"{a} AS {b}" for a, b in _SAN_COLS)}
+    FROM sanitation_survey)"""
+CTES["silver_census"] = """silver_census AS (
+    SELECT CAST(CD_SETOR AS VARCHAR) AS id_setor_censitario, CAST(CD_SIT AS VARCHAR) AS codigo_situacao_setor,
+      CAST(CD_TIPO AS VARCHAR) AS codigo_tipo_setor, NM_MUN AS nm_mun, v0001 AS populacao_total,
+      v0002 AS domicilios_total, v0003 AS domicilios_particulares, v0004 AS domicilios_coletivos,
+      v0005 AS media_moradores_domicilio, v0006 AS percentual_domicilios_imputados,
+      v0007 AS domicilios_particulares_ocupados, AREA_DOMICILIADA_KM2 AS area_domiciliada_km2,
+      AREA_KM2 AS area_total_km2, DENSIDADE_DEMOGRAFICA_DOMICILIADA_HAB_KM2 AS densidade_domiciliada,
+      DENSIDADE_DEMOGRAFICA_SETOR_HAB_KM2 AS densidade_geral
+    FROM census_sectors)"""
+CTES["san_place"] = f"""san_place AS (
+    SELECT DISTINCT ano, regexp_replace(id_municipio, '\\.0$', '') AS id_municipio, {", ".join(SAN_OUT)}
+    FROM silver_sanitation)"""
+CTES["census_rollup"] = """census_rollup AS (
+    SELECT substr(id_setor_censitario, 1, 7) AS id_municipio, sum(populacao_total) AS populacao_total,
+      sum(domicilios_total) AS domicilios_total, sum(domicilios_particulares_ocupados) AS domicilios_particulares_ocupados,
+      avg(densidade_domiciliada) AS densidade_domiciliada, avg(densidade_geral) AS densidade_geral
+    FROM silver_census GROUP BY 1)"""
+CTES["census_density"] = """census_density AS (
+    SELECT *, populacao_total / NULLIF(area_total_km2, 0) AS densidade_demografica_geral,
+      populacao_total / NULLIF(area_domiciliada_km2, 0) AS densidade_demografica_domiciliada
+    FROM (SELECT substr(id_setor_censitario, 1, 7) AS id_municipio, sum(populacao_total) AS populacao_total,
+      sum(domicilios_total) AS domicilios_total, sum(domicilios_particulares) AS domicilios_particulares,
+      sum(area_total_km2) AS area_total_km2, sum(area_domiciliada_km2) AS area_domiciliada_km2
+      FROM silver_census GROUP BY 1))"""
+CTES["annual_panel"] = f"""annual_panel AS (
+    SELECT c.id_municipio, c.ano, c.total_casos_dengue, {", ".join("s." + x for x in SAN_OUT)},
+      k.populacao_total, k.domicilios_total, k.domicilios_particulares_ocupados, k.densidade_domiciliada, k.densidade_geral
+    FROM (SELECT CAST(geocode AS VARCHAR) AS id_municipio, ano_epidemiologico AS ano,
+            CAST(sum(casos_notificados) AS BIGINT) AS total_casos_dengue
+          FROM silver_cases GROUP BY 1, 2) c
+    LEFT JOIN san_place s ON s.id_municipio = c.id_municipio AND s.ano = c.ano
+    LEFT JOIN census_rollup k ON k.id_municipio = c.id_municipio)"""
+CTES["annual_panel_full"] = f"""annual_panel_full AS (
+    SELECT COALESCE(c.id_municipio, s.id_municipio) AS id_municipio, COALESCE(c.ano, s.ano) AS ano,
+      CAST(c.total_casos_dengue AS DOUBLE) AS total_casos_dengue, {", ".join("s." + x for x in SAN_OUT)},
+      k.populacao_total, k.domicilios_total, k.domicilios_particulares, k.area_total_km2, k.area_domiciliada_km2,
+      k.densidade_demografica_geral, k.densidade_demografica_domiciliada,
+      c.total_casos_dengue / NULLIF(k.populacao_total, 0) * 100000 AS incidencia_dengue_100k
+    FROM (SELECT CAST(geocode AS VARCHAR) AS id_municipio, ano_epidemiologico AS ano,
+            sum(casos_estimados) AS total_casos_dengue FROM silver_cases GROUP BY 1, 2) c
+    FULL OUTER JOIN san_place s ON s.id_municipio = c.id_municipio AND s.ano = c.ano
+    LEFT JOIN census_density k ON k.id_municipio = COALESCE(c.id_municipio, s.id_municipio))"""
+CTES["hybrid_panel"] = """hybrid_panel AS (
+    SELECT w.*, a.agua_cobertura_total_pct, a.esgoto_cobertura_total_pct, a.agua_perda_distribuicao_pct,
+      a.densidade_domiciliada
+    FROM weekly_panel w LEFT JOIN annual_panel a
+      ON CAST(w.geocode AS VARCHAR) = a.id_municipio AND w.ano_epidemiologico = a.ano)"""
+CTES["sanitation_view"] = """sanitation_view AS (
+    SELECT *, COALESCE(CAST(total_casos_dengue AS DOUBLE) / NULLIF(populacao_total, 0) * 100000, 0.0) AS incidencia
+    FROM annual_panel)"""
+DEPENDS.update({
+    "san_place": ["silver_sanitation"],
+    "census_rollup": ["silver_census"],
+    "census_density": ["silver_census"],
+    "annual_panel": ["silver_cases", "san_place", "census_rollup"],
+    "annual_panel_full": ["silver_cases", "san_place", "census_density"],
+    "hybrid_panel": ["weekly_panel", "annual_panel"],
+    "sanitation_view": ["annual_panel"],
+})
+
+SILVER_SANITATION_SQL = statement(["silver_sanitation"], "SELECT * FROM silver_sanitation")
+SILVER_CENSUS_SQL = statement(["silver_census"], "SELECT * FROM silver_census")
+ANNUAL_PANEL_SQL = statement(["annual_panel"], "SELECT * FROM annual_panel")
+ANNUAL_PANEL_FULL_SQL = statement(["annual_panel_full"], "SELECT * FROM annual_panel_full")
+HYBRID_PANEL_SQL = statement(["hybrid_panel"], "SELECT * FROM hybrid_panel")
+FORWARD_FILL_SANITATION_SQL = statement(["annual_panel"], """
+    SELECT id_municipio, ano,
+      COALESCE(last_value(agua_cobertura_total_pct IGNORE NULLS) OVER w, 0.0) AS agua_cobertura_total_pct,
+      COALESCE(last_value(esgoto_cobertura_total_pct IGNORE NULLS) OVER w, 0.0) AS esgoto_cobertura_total_pct,
+      COALESCE(last_value(agua_perda_distribuicao_pct IGNORE NULLS) OVER w, 0.0) AS agua_perda_distribuicao_pct,
+      COALESCE(last_value(densidade_domiciliada IGNORE NULLS) OVER w, 0.0) AS densidade_domiciliada
+    FROM annual_panel
+    WINDOW w AS (PARTITION BY id_municipio ORDER BY ano ASC NULLS FIRST, agua_cobertura_total_pct ASC NULLS FIRST,
+                 esgoto_cobertura_total_pct ASC NULLS FIRST, agua_perda_distribuicao_pct ASC NULLS FIRST,
+                 densidade_domiciliada ASC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+SANITATION_BANDS_SQL = statement(["silver_sanitation"], """
+    SELECT * FROM (
+      SELECT TRY_CAST(regexp_replace(id_municipio, '\\.0$', '') AS BIGINT) AS geocode, ano AS ano_referencia,
+        agua_cobertura_total_pct AS cobertura_agua_pct, agua_perda_distribuicao_pct AS perdas_distribuicao_pct,
+        esgoto_cobertura_total_pct AS cobertura_esgoto_pct, esgoto_tratamento_pct AS tratamento_esgoto_pct,
+        CASE WHEN esgoto_cobertura_total_pct IS NULL THEN NULL WHEN esgoto_cobertura_total_pct >= 80 THEN 'Alta (>=80%)'
+             WHEN esgoto_cobertura_total_pct >= 50 THEN 'Média (50-79%)' WHEN esgoto_cobertura_total_pct >= 20 THEN 'Baixa (20-49%)'
+             ELSE 'Muito Baixa (<20%)' END AS categoria_cobertura_esgoto
+      FROM silver_sanitation) WHERE geocode IS NOT NULL""")
+FILTER_SANITATION_SQL = statement(["annual_panel"], """
+    SELECT * FROM annual_panel
+    WHERE esgoto_cobertura_total_pct BETWEEN 0 AND 100
+      AND (agua_perda_distribuicao_pct BETWEEN 0 AND 100 OR agua_perda_distribuicao_pct IS NULL)""")
