@@ -141,3 +141,69 @@ PARSE_POPULATION_PAYLOADS_SQL = """
     SELECT geocode, year, arg_max(population, (requested_at, request_id)) AS population, 'IBGE_SIDRA_6579' AS source,
       arg_max(request_id, (requested_at, request_id)) AS request_id
     FROM u GROUP BY geocode, year"""
+
+_CASE_FIELDS = ["data_iniSE", "SE", "casos", "casos_est", "casos_est_min", "casos_est_max"]
+
+
+def _field(name: str) -> str:
+    idx = f"list_position(h, '{name}')"
+    v = f"CASE WHEN {idx} > 0 THEN string_split(line, ',')[{idx}] END"
+    return f"NULLIF({v}, '')"
+
+
+PARSE_CASE_PAYLOADS_SQL = f"""
+    WITH b AS (
+      SELECT fetch_id, geocode, disease, year, body,
+        list_filter(regexp_split_to_array(body, '\\r?\\n'), lambda l: l <> '') AS lines
+      FROM case_fetch_log WHERE http_status = 200 AND body IS NOT NULL),
+    h AS (SELECT *, string_split(lines[1], ',') AS h, lines[2:] AS data FROM b),
+    valid AS (
+      SELECT * FROM h
+      WHERE length(body) >= 10 AND list_position(h, 'data_iniSE') > 0 AND list_position(h, 'SE') > 0
+        AND list_position(h, 'casos') > 0
+        AND len(list_filter(data, lambda line:
+              {_field('SE')} IS NOT NULL AND {_field('data_iniSE')} IS NOT NULL)) > 0),
+    rows AS (SELECT fetch_id, geocode, disease, year, h, unnest(data) AS line, generate_subscripts(data, 1) AS line_no FROM valid)
+    SELECT fetch_id, CAST(line_no AS INTEGER) AS line_no, geocode, disease, year,
+      TRY_CAST(TRY_STRPTIME({_field('data_iniSE')}, '%Y-%m-%d') AS DATE) AS data_iniSE,
+      TRY_CAST(round(TRY_CAST(trim({_field('SE')}) AS DOUBLE)) AS INTEGER) AS SE,
+      TRY_CAST(round(TRY_CAST(trim({_field('casos')}) AS DOUBLE)) AS INTEGER) AS casos,
+      TRY_CAST(trim({_field('casos_est')}) AS DOUBLE) AS casos_est,
+      TRY_CAST(trim({_field('casos_est_min')}) AS DOUBLE) AS casos_est_min,
+      TRY_CAST(trim({_field('casos_est_max')}) AS DOUBLE) AS casos_est_max
+    FROM rows"""
+
+FEATURE_TABLE_SQL = statement(["weekly_panel"], """
+    SELECT casos_notificados AS target_casos, geocode, uf, ano_epidemiologico, semana_epidemiologica, populacao,
+      casos_lag1, casos_lag2, casos_lag3, casos_lag4, casos_media_4sem, id_temp_media AS temp_media,
+      inmet_temp_media_lag1 AS temp_media_lag1, inmet_temp_media_lag2 AS temp_media_lag2,
+      inmet_temp_media_lag3 AS temp_media_lag3, inmet_temp_media_lag4 AS temp_media_lag4,
+      id_umidade_media AS umidade_media,
+      CASE WHEN semana_epidemiologica BETWEEN 1 AND 17 OR semana_epidemiologica BETWEEN 44 AND 52 THEN 1 ELSE 0 END
+        AS is_alta_temporada,
+      sin(2 * 3.14159 * semana_epidemiologica / 52.0) AS semana_sin, cos(2 * 3.14159 * semana_epidemiologica / 52.0) AS semana_cos,
+      nivel_alerta, incidencia_100k
+    FROM weekly_panel
+    WHERE casos_notificados IS NOT NULL AND casos_lag1 IS NOT NULL AND casos_lag2 IS NOT NULL AND populacao > 0""")
+
+ASSERTION_FAILURES_SQL = statement(["weekly_panel", "dengue_lines"], """
+    SELECT 'brz_infodengue_not_empty' AS assertion, CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS failures
+      FROM dengue_lines
+    UNION ALL
+    SELECT 'slv_dengue_geocode_valid', CAST(count(*) FILTER (WHERE geocode IS NULL OR geocode NOT BETWEEN 1100000 AND 5399999) AS BIGINT)
+      FROM silver_cases
+    UNION ALL
+    SELECT 'gold_no_negative_cases', CAST(count(*) FILTER (WHERE casos_notificados < 0) AS BIGINT) FROM weekly_panel
+    UNION ALL
+    SELECT 'gold_population_positive', CAST(count(*) FILTER (WHERE populacao IS NULL OR populacao <= 0) AS BIGINT) FROM weekly_panel
+    UNION ALL
+    SELECT 'ml_features_complete', CAST(count(*) FILTER (WHERE id_temp_media IS NULL) AS BIGINT) FROM weekly_panel
+      WHERE casos_notificados IS NOT NULL AND casos_lag1 IS NOT NULL AND casos_lag2 IS NOT NULL AND populacao > 0""")
+
+FORMAT_REPORT_NUMBERS_SQL = statement(["weekly_panel", "k"], """
+    SELECT COALESCE(replace(format('{:,}', CAST(trunc(total) AS BIGINT)), ',', '.'), 'N/A') AS total_casos,
+      COALESCE(translate(format('{:,.1f}', round(CAST(media AS DECIMAL(38, 10)), 1)), ',.', '.,'), 'N/A') AS media_semanal,
+      COALESCE(replace(format('{:,}', CAST(n AS BIGINT)), ',', '.'), 'N/A') AS n_municipios,
+      COALESCE(translate(format('{:,.1f}', round(CAST(chuva AS DECIMAL(38, 10)), 1)), ',.', '.,'), 'N/A') AS precip_media
+    FROM k""", extra={"k": """k AS (SELECT sum(casos_notificados) AS total, avg(casos_notificados) AS media,
+      count(DISTINCT geocode) AS n, avg(inmet_precip_tot) AS chuva FROM weekly_panel)"""}, extra_depends={"k": ["weekly_panel"]})
