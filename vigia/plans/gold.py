@@ -226,3 +226,62 @@ def format_report_numbers(spark: SparkSession, root: str) -> DataFrame:
         format_br("total_casos", 0).alias("total_casos"), format_br("media_semanal", 1).alias("media_semanal"),
         format_br("n_municipios", 0).alias("n_municipios"), format_br("precip_media", 1).alias("precip_media"),
     )
+
+
+HEADER_FIELDS = ["data", "hora_utc", *[
+    "precipitacao_total_horario_mm", "pressao_atmosferica_estacao_mb", "pressao_max_hora_ant_mb",
+    "pressao_min_hora_ant_mb", "radiacao_global_kj_m2", "temperatura_do_ar_bulbo_seco_horaria_c",
+    "temperatura_ponto_orvalho_c", "temperatura_maxima_na_hora_ant_aut_c", "temperatura_minima_na_hora_ant_aut_c",
+    "umidade_rel_max_hora_ant_pct", "umidade_rel_min_hora_ant_pct", "umidade_relativa_do_ar_horaria_pct",
+    "vento_direcao_horaria_graus", "vento_rajada_maxima_m_s", "vento_velocidade_horaria_m_s"]]
+
+
+def normalize_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Column names for every raw header found in the station files, in the
+    three naming styles, flagging names that collide within a file."""
+    from pyspark.sql import Window
+
+    from vigia.functions.names import STYLES, normalize_header
+    from vigia.functions.paths import file_name
+
+    lines = read_table(spark, root, "weather_readings")
+    headers = lines.filter(F.lower(F.trim("data")) == "data").select(
+        file_name("file_path").alias("filename"),
+        F.posexplode(F.array(*[F.col(c) for c in HEADER_FIELDS])).alias("posicao", "original"),
+    ).filter(F.col("original").isNotNull()).distinct()
+    styled = headers.select("filename", (F.col("posicao") + 1).alias("posicao"), "original",
+                            F.explode(F.array(*[F.struct(F.lit(s).alias("estilo"), normalize_header("original", s)
+                                                         .alias("coluna")) for s in STYLES])).alias("n"))
+    styled = styled.select("filename", "posicao", "original", "n.estilo", "n.coluna")
+    w = Window.partitionBy("filename", "estilo", "coluna")
+    return styled.withColumn("colide", F.size(F.collect_set("original").over(w)) > 1)
+
+
+def station_seed_overrides(spark: SparkSession, root: str, seed: list[tuple[str, int]] | None = None) -> DataFrame:
+    """The name-based station map with literal (station, geocode) pairs
+    taking precedence."""
+    pairs = station_ops.DEFAULT_SEED if seed is None else seed
+    seed_df = spark.createDataFrame(pairs, "estacao_id string, geocode bigint")
+    return station_ops.apply_seed(P.station_map(spark, root), seed_df)
+
+
+def publish_gold_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Replace warehouse tables with the gold panels: week-start partitions,
+    rows clustered by state and place within files. Tables live under the
+    shared checkpoint folder as external tables of the session catalog."""
+    from vigia.session import shared_dir
+    from vigia.sinks.writers import publish_table, table_name_from_stem
+
+    base = shared_dir(spark, "warehouse")
+    panels = {
+        "gold_painel_semanal": (P.weekly_panel(spark, root), ["data_inicio_semana"], ["uf", "geocode"]),
+        "gold_painel_hibrido": (P.hybrid_panel(spark, root), ["data_inicio_semana"], ["uf", "geocode"]),
+        "gold_painel_anual": (P.annual_panel(spark, root), None, ["id_municipio", "ano"]),
+    }
+    out = []
+    for stem, (df, parts, cluster) in panels.items():
+        name = table_name_from_stem(stem)
+        qualified = f"{database}.{name}" if database else name
+        publish_table(df, qualified, parts, cluster, path=f"{base}/{name}")
+        out.append((name, spark.table(qualified).count(), ",".join(parts or []), ",".join(cluster)))
+    return spark.createDataFrame(out, "table_name string, row_count bigint, partition_by string, cluster_by string")
