@@ -39,12 +39,17 @@ def correlation_pairs(df: DataFrame, pairs: list[tuple[str, str]], min_pairs: in
 
 
 def correlation_table(df: DataFrame, pairs: list[tuple[str, str]], names: list[tuple], schema_cols: list[str],
-                      min_pairs: int = 3) -> DataFrame:
-    """One row per pair, from a single aggregate over ``df`` unpivoted."""
+                      min_pairs: int = 3, index: list[int] | None = None) -> DataFrame:
+    """One row per requested pair, from a single aggregate over ``df``.
+
+    ``names[k]`` labels output row k and ``index[k]`` (default k) says which
+    aggregated pair it reports, so symmetric results are aggregated once.
+    """
     agg = df.agg(*correlation_pairs(df, pairs, min_pairs))
+    index = index if index is not None else list(range(len(names)))
     rows = [F.struct(*[F.lit(v).alias(c) for v, c in zip(name, schema_cols)],
                      F.col(f"_n{i}").alias("pares"), F.col(f"_r{i}").alias("r"))
-            for i, name in enumerate(names)]
+            for name, i in zip(names, index)]
     return agg.select(F.explode(F.array(*rows)).alias("x")).select("x.*")
 
 
@@ -114,14 +119,28 @@ def average_ranks(long: DataFrame, by: list[str], value: str, n_buckets: int = 1
 def spearman(df: DataFrame, target: str, cols: list[str]) -> DataFrame:
     """Rank correlation of ``target`` with each column over complete pairs,
     ranks computed on those pairs only; NULL with fewer than 2 pairs or a
-    constant rank column."""
-    stacked = F.explode(F.array(*[
+    constant rank column.
+
+    Both sides of every pair are ranked in one pass: the pairs are stacked
+    as (coluna, side, value) and ranked per (coluna, side). Needs
+    ``spark.checkpoint.dir``.
+    """
+    pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("coluna"), F.col(target).cast("double").alias("_x"), F.col(c).cast("double").alias("_y"))
         for c in cols
     ])).alias("s")
-    long = df.select(stacked).select("s.*").filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    rx = average_ranks(long, ["coluna"], "_x").withColumnRenamed("_rank", "_rx")
-    ry = average_ranks(long, ["coluna"], "_y").withColumnRenamed("_rank", "_ry")
+    long = df.select(pairs).select("s.*").filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    # The pairs feed several branches (counts, bucket splits, the final
+    # join); storing them once keeps the upstream panel from being rebuilt
+    # per branch and cuts the lineage a lost executor would replay.
+    long = long.checkpoint()
+    sides = long.select("coluna", F.explode(F.array(
+        F.struct(F.lit("x").alias("_side"), F.col("_x").alias("_v")),
+        F.struct(F.lit("y").alias("_side"), F.col("_y").alias("_v")),
+    )).alias("t")).select("coluna", "t.*")
+    ranks = average_ranks(sides, ["coluna", "_side"], "_v")
+    rx = ranks.filter(F.col("_side") == "x").select("coluna", F.col("_v").alias("_x"), F.col("_rank").alias("_rx"))
+    ry = ranks.filter(F.col("_side") == "y").select("coluna", F.col("_v").alias("_y"), F.col("_rank").alias("_ry"))
     ranked = long.join(rx, ["coluna", "_x"]).join(ry, ["coluna", "_y"])
     n = F.count(F.lit(1))
     res = ranked.groupBy("coluna").agg(n.alias("pares"), F.when(n >= 2, pearson("_rx", "_ry")).alias("rho"))

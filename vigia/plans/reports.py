@@ -156,8 +156,12 @@ def correlation_matrix(spark: SparkSession, root: str, set_name: str = "clima",
         df, cols = P.sanitation_view(spark, root, **(filters or {})), SANITATION_SET
     else:
         raise ValueError(f"unknown column set {set_name!r}")
-    pairs = [(a, b) for a in cols for b in cols]
-    return stats.correlation_table(df, pairs, pairs, ["col_a", "col_b"])
+    # r(a, b) = r(b, a): aggregate each unordered pair once, report both orders.
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    slot = {frozenset(p): k for k, p in enumerate(pairs)}
+    ordered = [(a, b) for a in cols for b in cols]
+    return stats.correlation_table(df, pairs, ordered, ["col_a", "col_b"],
+                                   index=[slot[frozenset(p)] for p in ordered])
 
 
 def spearman_lags(spark: SparkSession, root: str) -> DataFrame:
