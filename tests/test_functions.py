@@ -86,3 +86,11 @@ def test_place_bucket_is_stable(spark):
 def test_safe_div_never_fails(spark):
     got = _one(spark, numbers.safe_div(F.col("x"), F.lit(0.0)), [1.0], "x double")
     assert got == [None]
+
+
+def test_epi_week_start_inverts_key(spark):
+    start = datetime.date(2019, 12, 29)
+    sundays = [start + datetime.timedelta(days=7 * i) for i in range(320)]
+    df = spark.createDataFrame([(d,) for d in sundays], "d date")
+    back = df.select(calendar.epi_week_start(calendar.epi_week_key("d")).alias("s"), "d").collect()
+    assert all(r["s"] == r["d"] for r in back)

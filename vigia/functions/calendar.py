@@ -77,3 +77,13 @@ def high_season(week: Column | str) -> Column:
     """1 for weeks 1-17 and 44-52 (week 53 is not high season), else 0."""
     w = _col(week)
     return F.when(w.between(1, 17) | w.between(44, 52), 1).otherwise(0)
+
+
+def epi_week_start(key: Column | str) -> Column:
+    """Sunday starting epidemiological week ``YYYYWW`` (inverse of
+    ``epi_week_key``): week 1 is the week holding the year's first Wednesday."""
+    year = F.floor(_col(key) / 100).cast("int")
+    week = (_col(key) % 100).cast("int")
+    jan1 = F.make_date(year, F.lit(1), F.lit(1))
+    first_wed = F.date_add(jan1, F.pmod(F.lit(4) - F.dayofweek(jan1), F.lit(7)))
+    return F.date_add(F.date_sub(first_wed, 3), (week - 1) * 7)

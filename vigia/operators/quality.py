@@ -185,3 +185,10 @@ def scan_secrets(docs: DataFrame, name_patterns: list[str] = SECRET_FILE_PATTERN
     masked = F.concat(F.substring("match", 1, 4), F.repeat(F.lit("*"), F.greatest(F.length("match") - 4, F.lit(0))))
     by_text = found.select("doc_id", "padrao", (F.col("pos") + 1).cast("int").alias("ocorrencia"), masked.alias("mascarado"))
     return by_name.unionByName(by_text)
+
+
+def assertion_rows(df: DataFrame, condition: Column, order: list[str], k: int | None = None) -> DataFrame:
+    """Rows that break an assertion (condition true), in a stable order; the
+    first ``k`` when a sample for a report is wanted."""
+    out = df.filter(_no(condition)).orderBy(*order)
+    return out.limit(k) if k else out

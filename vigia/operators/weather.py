@@ -144,3 +144,20 @@ def station_names(lines: DataFrame) -> DataFrame:
         station_part("filename", "uf").alias("uf"),
         station_part("filename", "name").alias("estacao_nome"),
     ).distinct()
+
+
+def weather_warehouse(readings: DataFrame) -> DataFrame:
+    """Warehouse variant of hourly weather on named columns: adds month,
+    hourly minimum and maximum temperature and wind speed; drops rows
+    without a date or station. Still one row per hour."""
+    dated = dated_lines(readings).filter(F.col("estacao_id").isNotNull())
+    return dated.select(
+        "estacao_id", "uf", "data_medicao", F.year("data_medicao").alias("ano"), F.month("data_medicao").alias("mes"),
+        "hora_utc",
+        decimal_comma("temperatura_do_ar_bulbo_seco_horaria_c").alias("temperatura_c"),
+        decimal_comma("temperatura_minima_na_hora_ant_aut_c").alias("temperatura_min_c"),
+        decimal_comma("temperatura_maxima_na_hora_ant_aut_c").alias("temperatura_max_c"),
+        decimal_comma("precipitacao_total_horario_mm").alias("precipitacao_mm"),
+        decimal_comma("umidade_relativa_do_ar_horaria_pct").alias("umidade_relativa_percent"),
+        decimal_comma("vento_velocidade_horaria_m_s").alias("vento_velocidade_m_s"),
+    )
