@@ -207,3 +207,74 @@ FORMAT_REPORT_NUMBERS_SQL = statement(["weekly_panel", "k"], """
       COALESCE(translate(format('{:,.1f}', round(CAST(chuva AS DECIMAL(38, 10)), 1)), ',.', '.,'), 'N/A') AS precip_media
     FROM k""", extra={"k": """k AS (SELECT sum(casos_notificados) AS total, avg(casos_notificados) AS media,
       count(DISTINCT geocode) AS n, avg(inmet_precip_tot) AS chuva FROM weekly_panel)"""}, extra_depends={"k": ["weekly_panel"]})
+
+_PLAIN_KEY = ("regexp_replace(upper(strip_accents(trim(key))), '[^A-Z]', '', 'g')")
+
+
+def _registry_field(prefix: str, earlier: list[str]) -> str:
+    cond = f"starts_with({_PLAIN_KEY}, '{prefix}')"
+    for e in earlier:
+        cond += f" AND NOT starts_with({_PLAIN_KEY}, '{e}')"
+    return f"arg_min(trim(value), line_no) FILTER (WHERE {cond})"
+
+
+_REG = [("REGIAO", "regiao"), ("UF", "uf"), ("ESTACAO", "estacao_nome"), ("CODIGO", "codigo_wmo"),
+        ("LATITUDE", "latitude"), ("LONGITUDE", "longitude"), ("ALTITUDE", "altitude"),
+        ("DATADEFUNDACAO", "data_fundacao")]
+
+
+def _dec_plain(x: str) -> str:
+    return f"TRY_CAST(replace(trim({x}), ',', '.') AS DOUBLE)"
+
+
+STATION_REGISTRY_SQL = f"""
+    WITH f AS (
+      SELECT file_path, {", ".join(f"{_registry_field(p, [q for q, _ in _REG[:i]])} AS {n}"
+                                    for i, (p, n) in enumerate(_REG))}
+      FROM station_file_headers GROUP BY file_path)
+    SELECT file_path,
+      CASE WHEN regexp_matches(regexp_extract(file_path, '([^/]*)$', 1), '{STATION_FILE}')
+           THEN regexp_extract(regexp_extract(file_path, '([^/]*)$', 1), '{STATION_FILE}', 3) END AS estacao_id,
+      regiao, uf, estacao_nome, codigo_wmo,
+      {_dec_plain('latitude')} AS latitude, {_dec_plain('longitude')} AS longitude, {_dec_plain('altitude')} AS altitude,
+      CASE WHEN regexp_full_match(trim(data_fundacao), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             THEN CAST(TRY_STRPTIME(trim(data_fundacao), '%Y-%m-%d') AS DATE)
+           WHEN regexp_full_match(trim(data_fundacao), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{2}}')
+             THEN CAST(TRY_STRPTIME(
+               CASE WHEN CAST(substr(trim(data_fundacao), 7, 2) AS INTEGER) < 70 THEN '20' ELSE '19' END
+               || substr(trim(data_fundacao), 7, 2) || '-' || substr(trim(data_fundacao), 4, 2) || '-'
+               || substr(trim(data_fundacao), 1, 2), '%Y-%m-%d') AS DATE) END AS data_fundacao
+    FROM f"""
+
+_PANEL_TYPES = [
+    ("geocode", "bigint"), ("nome_municipio", "string"), ("uf", "string"), ("data_inicio_semana", "date"),
+    ("semana_epidemiologica", "int"), ("ano_epidemiologico", "int"), ("casos_notificados", "int"),
+    ("casos_estimados", "double"), ("casos_confirmados", "int"), ("incidencia_100k", "double"),
+    ("nivel_alerta", "int"), ("populacao", "double"), ("id_temp_media", "double"), ("id_umidade_media", "double"),
+    ("inmet_temp_media", "double"), ("inmet_temp_min", "double"), ("inmet_temp_max", "double"),
+    ("inmet_precip_tot", "double"),
+    *[(f"inmet_temp_media_lag{k}", "double") for k in range(1, 5)],
+    *[(f"inmet_precip_tot_lag{k}", "double") for k in range(1, 5)],
+    *[(f"casos_lag{k}", "int") for k in range(1, 5)], ("casos_media_4sem", "double"),
+]
+NULL_PROFILE_SQL = statement(["weekly_panel"], " UNION ALL ".join(
+    f"SELECT '{c}' AS coluna, '{t}' AS tipo, count(*) FILTER (WHERE {c} IS NULL) AS nulos, "
+    f"COALESCE(100.0 * count(*) FILTER (WHERE {c} IS NULL) / NULLIF(count(*), 0), 0.0) AS pct_nulos FROM weekly_panel"
+    for c, t in _PANEL_TYPES))
+
+FILTER_PANEL_SQL = statement(["weekly_panel"], "SELECT * FROM weekly_panel")
+
+TOP_WEEKS_IN_PARTITION_SQL = statement(["silver_cases"], """
+    SELECT geocode, nome_municipio, data_inicio_semana, casos_notificados FROM silver_cases
+    WHERE uf = 'RJ' AND ano_epidemiologico = 2024
+    ORDER BY casos_notificados DESC NULLS LAST, geocode ASC NULLS LAST, data_inicio_semana ASC NULLS LAST LIMIT 5""")
+
+DAILY_TRANSFORM_RUN_SQL = statement(["hybrid_panel", "silver_sanitation", "silver_census"], """
+    SELECT 'silver_cases' AS table_name, count(*) AS row_count FROM silver_cases
+    UNION ALL SELECT 'silver_weather', count(*) FROM silver_weather
+    UNION ALL SELECT 'station_map', count(*) FROM station_map
+    UNION ALL SELECT 'weekly_panel', count(*) FROM weekly_panel
+    UNION ALL SELECT 'silver_sanitation', count(*) FROM silver_sanitation
+    UNION ALL SELECT 'silver_census', count(*) FROM silver_census
+    UNION ALL SELECT 'annual_panel', count(*) FROM annual_panel
+    UNION ALL SELECT 'hybrid_panel', count(*) FROM hybrid_panel""")
