@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,3 +137,147 @@ def haversine_km(lat1, lon1, lat2, lon2) -> F.Column:
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(r1) * F.cos(r2) * F.pow(F.sin(dlon / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+# Grid levels of the nearest-place search: level k cuts the globe into cells of
+# 360 / 2**(GRID_LEVELS - 1 - k) degrees, from about 0.18 degrees (20 km) up to
+# 180 degrees, where the 3x3 block around any cell covers the whole sphere.
+GRID_LEVELS = 11
+
+
+def _cell_size(level: int) -> float:
+    return 360.0 / 2 ** (GRID_LEVELS - 1 - level)
+
+
+def _cells(lat: F.Column, lon: F.Column, size: F.Column) -> tuple[F.Column, F.Column]:
+    """Grid cell of a point for a cell size in degrees; longitude wraps."""
+    n_lat = F.ceil(F.lit(180.0) / size)
+    n_lon = F.round(F.lit(360.0) / size).cast("long")
+    cl = F.least(F.floor((lat + 90.0) / size), n_lat - 1)
+    co = F.pmod(F.floor((lon + 180.0) / size), n_lon)
+    return cl, co
+
+
+def _with_levels(df: DataFrame) -> DataFrame:
+    """One copy of each row per grid level, with the level's cell size."""
+    levels = F.array(*[F.struct(F.lit(k).alias("level"), F.lit(_cell_size(k)).alias("cell_deg"))
+                       for k in range(GRID_LEVELS)])
+    return df.withColumn("_lv", F.explode(levels)).select("*", "_lv.level", "_lv.cell_deg").drop("_lv")
+
+
+def _place_cells(places: DataFrame) -> DataFrame:
+    """Every place once per grid level with its cell at that level."""
+    p = _with_levels(places)
+    cl, co = _cells(F.col("p_lat"), F.col("p_lon"), F.col("cell_deg"))
+    return p.select("geocode", "p_lat", "p_lon", "level", cl.alias("cl"), co.alias("co"))
+
+
+def _neighbour_cells(stations: DataFrame) -> DataFrame:
+    """Every station once per grid level and per cell of the 3x3 block around
+    its own cell at that level (9 x levels rows per station). On the coarsest
+    levels neighbours can repeat; the nearest pick is indifferent to repeats."""
+    s = _with_levels(stations)
+    cl, co = _cells(F.col("s_lat"), F.col("s_lon"), F.col("cell_deg"))
+    n_lon = F.round(F.lit(360.0) / F.col("cell_deg")).cast("long")
+    steps = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    return (s.withColumn("_cl", cl).withColumn("_co", co)
+            .withColumn("_dy", F.explode(steps)).withColumn("_dx", F.explode(steps))
+            .select("station_id", "s_lat", "s_lon", "level", "cell_deg",
+                    (F.col("_cl") + F.col("_dy")).alias("cl"),
+                    F.pmod(F.col("_co") + F.col("_dx"), n_lon).alias("co")))
+
+
+def _block_reach_km(lat: F.Column, cell_deg: F.Column) -> F.Column:
+    """Great-circle distance from a point to anything outside the 3x3 block of
+    cells around it: at least one cell of latitude, or the distance to the
+    meridian one cell away in longitude. Infinite once the block is the globe."""
+    s = F.radians(cell_deg)
+    lat_r = F.abs(F.radians(lat))
+    lon_reach = F.when(cell_deg <= 90.0, F.asin(F.cos(lat_r) * F.sin(s))).otherwise(F.lit(math.pi / 2) - lat_r)
+    reach = F.lit(EARTH_RADIUS_KM) * F.least(s, lon_reach)
+    return F.when(cell_deg >= 180.0, F.lit(float("inf"))).otherwise(reach)
+
+
+def _closest(cands: DataFrame) -> DataFrame:
+    """Nearest candidate per station; ties go to the smaller geocode."""
+    best = cands.groupBy("station_id").agg(
+        F.min(F.struct(F.col("dist_km"), F.col("geocode"))).alias("_b"))
+    return best.select("station_id", F.col("_b.geocode").alias("geocode"), F.col("_b.dist_km").alias("dist_km"))
+
+
+def _candidates(blocks: DataFrame, cells: DataFrame) -> DataFrame:
+    return blocks.join(cells, ["level", "cl", "co"]).withColumn(
+        "dist_km", haversine_km("s_lat", "s_lon", "p_lat", "p_lon"))
+
+
+def nearest_place(stations: DataFrame, places: DataFrame) -> DataFrame:
+    """Exact nearest place by great-circle distance for every station.
+
+    ``stations`` has (station_id, latitude, longitude), ``places`` has
+    (geocode, latitude, longitude); rows without coordinates take no part.
+    Returns (station_id, geocode, dist_km), one row per station with a
+    position, or no row when ``places`` has no position at all.
+
+    Hierarchical grid, no pairs of all stations with all places: (1) per
+    station, the finest level whose 3x3 block around the station holds any
+    place, found by joining block cells to per-cell place counts; (2) the
+    nearest place in that block gives an upper bound d on the true distance;
+    (3) the finest level whose block reaches at least d around the station
+    holds every place within d, so the nearest place of that block is exact.
+    Candidates per station stay local to its neighbourhood; the block grows
+    only as far as the nearest place is.
+    """
+    s = (stations.select("station_id", F.col("latitude").cast("double").alias("s_lat"),
+                         F.col("longitude").cast("double").alias("s_lon"))
+         .filter(F.col("s_lat").isNotNull() & F.col("s_lon").isNotNull()))
+    p = (places.select("geocode", F.col("latitude").cast("double").alias("p_lat"),
+                       F.col("longitude").cast("double").alias("p_lon"))
+         .filter(F.col("p_lat").isNotNull() & F.col("p_lon").isNotNull() & F.col("geocode").isNotNull()))
+    cells = _place_cells(p)
+    blocks = _neighbour_cells(s)
+    counts = cells.groupBy("level", "cl", "co").count()
+    first = (blocks.join(counts, ["level", "cl", "co"], "left_semi")
+             .groupBy("station_id").agg(F.min("level").alias("level")))
+    near = _closest(_candidates(blocks.join(first, ["station_id", "level"], "left_semi"), cells))
+    reach = F.lit(GRID_LEVELS - 1)
+    for k in reversed(range(GRID_LEVELS)):
+        reach = F.when(_block_reach_km(F.col("s_lat"), F.lit(_cell_size(k))) >= F.col("dist_km"), F.lit(k)).otherwise(reach)
+    exact_level = (s.join(near.select("station_id", "dist_km"), "station_id")
+                   .join(first, "station_id")
+                   .select("station_id", F.greatest(F.col("level"), reach).alias("level")))
+    return _closest(_candidates(blocks.join(exact_level, ["station_id", "level"], "left_semi"), cells))
+
+
+def station_positions(registry: DataFrame) -> DataFrame:
+    """One position per station id from its registry records: the coordinates
+    of its latest file (by path) that has both."""
+    located = registry.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                              & F.col("estacao_id").isNotNull())
+    latest = located.groupBy("estacao_id").agg(
+        F.max_by(F.struct("latitude", "longitude", "estacao_nome", "uf"), F.col("file_path")).alias("_p"))
+    return latest.select("estacao_id", "_p.estacao_nome", "_p.uf", "_p.latitude", "_p.longitude")
+
+
+def fallback_station_map(positions: DataFrame, name_map: DataFrame, place_positions: DataFrame) -> DataFrame:
+    """Station -> geocode: the name match where there is one, else the nearest
+    place by great-circle distance.
+
+    ``positions`` from :func:`station_positions`, ``name_map`` from
+    :func:`station_map`, ``place_positions`` has (geocode, latitude,
+    longitude). One row per positioned station: (estacao_id, estacao_nome,
+    uf, geocode_nome, geocode_proximo, distancia_proximo_km, geocode,
+    metodo). The nearest place is computed for every station, so a name match
+    can be compared with geography; ``geocode`` takes the name match first and
+    ``metodo`` says which rule gave it (``nome``, ``distancia``, or NULL when
+    neither did).
+    """
+    near = nearest_place(positions.withColumnRenamed("estacao_id", "station_id"), place_positions)
+    near = near.select(F.col("station_id").alias("estacao_id"), F.col("geocode").alias("geocode_proximo"),
+                       F.col("dist_km").alias("distancia_proximo_km"))
+    named = name_map.select("estacao_id", F.col("geocode").alias("geocode_nome"))
+    out = positions.join(named, "estacao_id", "left").join(near, "estacao_id", "left")
+    return out.select(
+        "estacao_id", "estacao_nome", "uf", "geocode_nome", "geocode_proximo", "distancia_proximo_km",
+        F.coalesce("geocode_nome", "geocode_proximo").alias("geocode"),
+        F.when(F.col("geocode_nome").isNotNull(), F.lit("nome"))
+         .when(F.col("geocode_proximo").isNotNull(), F.lit("distancia")).alias("metodo"))
