@@ -68,3 +68,8 @@ def test_older_version_changes_nothing(spark, odd):
 def test_check_cases_counts_rules(spark, sf001):
     rows = {r["rule"]: r for r in G.check_cases(spark, sf001).collect()}
     assert len(rows) == 11 and rows["Total rows > 0"]["failures"] == 0
+
+
+def test_place_snapshot_matches_sql(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_same(G.build_place_snapshot(spark, root), root, S.PLACE_SNAPSHOT_SQL, drop=("_loaded_at",))

@@ -339,3 +339,36 @@ FILTER_SANITATION_SQL = statement(["annual_panel"], """
     SELECT * FROM annual_panel
     WHERE esgoto_cobertura_total_pct BETWEEN 0 AND 100
       AND (agua_perda_distribuicao_pct BETWEEN 0 AND 100 OR agua_perda_distribuicao_pct IS NULL)""")
+
+# The load time is not reproducible; the SQL carries a NULL in its place and
+# comparisons leave that column out.
+PLACE_SNAPSHOT_SQL = statement(["weekly_panel", "silver_sanitation", "state_names"], """
+    SELECT p.geocode, sn.nome_uf, p.uf, p.nome_municipio, p.data_inicio_semana AS ultima_semana_data,
+      p.semana_epidemiologica AS ultima_semana, p.ano_epidemiologico AS ano,
+      p.casos_notificados AS casos_ultima_semana, p.nivel_alerta AS nivel_alerta_atual, p.populacao,
+      p.incidencia_100k AS incidencia_ultima_semana, y.casos_ytd, y.incidencia_media_ytd, y.nivel_alerta_max_ytd,
+      s.cobertura_agua_pct, s.cobertura_esgoto_pct, s.perdas_distribuicao_pct,
+      CASE WHEN s.cobertura_esgoto_pct IS NULL THEN NULL
+           WHEN s.cobertura_esgoto_pct >= 80 THEN 'Alta (>=80%)'
+           WHEN s.cobertura_esgoto_pct >= 50 THEN 'Média (50-79%)'
+           WHEN s.cobertura_esgoto_pct >= 20 THEN 'Baixa (20-49%)'
+           ELSE 'Muito Baixa (<20%)' END AS categoria_cobertura_esgoto,
+      CAST(NULL AS TIMESTAMP) AS _loaded_at
+    FROM (SELECT *, row_number() OVER (PARTITION BY geocode
+            ORDER BY ano_epidemiologico DESC, semana_epidemiologica DESC) AS rn FROM weekly_panel) p
+    LEFT JOIN (SELECT geocode, ano_epidemiologico, CAST(sum(casos_notificados) AS BIGINT) AS casos_ytd,
+                 avg(incidencia_100k) AS incidencia_media_ytd, max(nivel_alerta) AS nivel_alerta_max_ytd
+               FROM weekly_panel GROUP BY 1, 2) y
+      ON y.geocode = p.geocode AND y.ano_epidemiologico = p.ano_epidemiologico
+    LEFT JOIN (SELECT g AS geocode, agua_cobertura_total_pct AS cobertura_agua_pct,
+                 esgoto_cobertura_total_pct AS cobertura_esgoto_pct,
+                 agua_perda_distribuicao_pct AS perdas_distribuicao_pct
+               FROM (SELECT *, TRY_CAST(regexp_replace(id_municipio, '\\.0$', '') AS BIGINT) AS g,
+                       row_number() OVER (PARTITION BY TRY_CAST(regexp_replace(id_municipio, '\\.0$', '') AS BIGINT)
+                         ORDER BY ano DESC NULLS LAST, agua_cobertura_total_pct DESC NULLS LAST,
+                                  esgoto_cobertura_total_pct DESC NULLS LAST,
+                                  agua_perda_distribuicao_pct DESC NULLS LAST) AS rs
+                     FROM silver_sanitation) t
+               WHERE g IS NOT NULL AND rs = 1) s ON s.geocode = p.geocode
+    LEFT JOIN state_names sn ON sn.uf_code = substr(CAST(p.geocode AS VARCHAR), 1, 2)
+    WHERE p.rn = 1""")
