@@ -73,3 +73,8 @@ def test_check_cases_counts_rules(spark, sf001):
 def test_place_snapshot_matches_sql(spark, sf001, odd):
     for root in (sf001, odd):
         assert_same(G.build_place_snapshot(spark, root), root, S.PLACE_SNAPSHOT_SQL, drop=("_loaded_at",))
+
+
+def test_warehouse_route_matches_sql(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_same(G.build_warehouse_obt(spark, root), root, S.WAREHOUSE_OBT_SQL, drop=("_loaded_at",))

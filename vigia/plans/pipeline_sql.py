@@ -372,3 +372,43 @@ PLACE_SNAPSHOT_SQL = statement(["weekly_panel", "silver_sanitation", "state_name
                WHERE g IS NOT NULL AND rs = 1) s ON s.geocode = p.geocode
     LEFT JOIN state_names sn ON sn.uf_code = substr(CAST(p.geocode AS VARCHAR), 1, 2)
     WHERE p.rn = 1""")
+
+_WAREHOUSE_ORDER = ", ".join(f"c.{c} ASC NULLS FIRST" for c in [
+    "ano_epidemiologico", "semana_epidemiologica", "nome_uf", "uf", "nome_municipio", "data_inicio_semana",
+    "casos_notificados", "casos_estimados", "nivel_alerta", "populacao", "incidencia_100k",
+    "temperatura_media", "temperatura_min", "temperatura_max", "umidade_media"])
+_WAREHOUSE_CASES = f"""warehouse_cases AS (
+    SELECT geocode, nome_uf, uf, nome_municipio, data_inicio_semana, semana_epidemiologica, ano_epidemiologico,
+      casos_notificados, casos_estimados, nivel_alerta, populacao,
+      CASE WHEN pop IS NULL OR pop = 0 THEN NULL ELSE casos_notificados * 100000.0 / pop END AS incidencia_100k,
+      temperatura_media, temperatura_min, temperatura_max, umidade_media
+    FROM (
+      SELECT d.geocode, sn.nome_uf, u.uf, p.nome_municipio, d.data_iniSE AS data_inicio_semana,
+        CAST(d.SE % 100 AS INTEGER) AS semana_epidemiologica, CAST(floor(d.SE / 100) AS INTEGER) AS ano_epidemiologico,
+        {_int_text('d.casos')} AS casos_notificados, d.casos_est AS casos_estimados, d.nivel AS nivel_alerta,
+        TRY_CAST(round(d.pop) AS BIGINT) AS populacao, d.pop, d.tempmed AS temperatura_media,
+        d.tempmin AS temperatura_min, d.tempmax AS temperatura_max, d.umidmed AS umidade_media
+      FROM dengue_lines d
+      LEFT JOIN places p ON p.geocode = d.geocode
+      LEFT JOIN uf_codes u ON u.code = substr(CAST(d.geocode AS VARCHAR), 1, 2)
+      LEFT JOIN state_names sn ON sn.uf_code = substr(CAST(d.geocode AS VARCHAR), 1, 2)
+      WHERE d.geocode IS NOT NULL AND d.SE IS NOT NULL))"""
+
+# The load time is not reproducible; NULL stands in for it.
+WAREHOUSE_OBT_SQL = statement(["warehouse_cases", "weekly_climate_extremes"], f"""
+    SELECT c.geocode, c.nome_uf, c.uf, c.nome_municipio, c.data_inicio_semana, c.semana_epidemiologica,
+      c.ano_epidemiologico, c.casos_notificados, c.casos_estimados, c.nivel_alerta, c.populacao, c.incidencia_100k,
+      c.temperatura_media, c.temperatura_min, c.temperatura_max, c.umidade_media,
+      k.inmet_temp_media, k.inmet_temp_min, k.inmet_temp_max, k.inmet_precip_tot,
+      k.inmet_temp_media_lag1, k.inmet_temp_media_lag2, k.inmet_temp_media_lag3, k.inmet_temp_media_lag4,
+      k.inmet_precip_tot_lag1, k.inmet_precip_tot_lag2, k.inmet_precip_tot_lag3, k.inmet_precip_tot_lag4,
+      {", ".join(f"lag(c.casos_notificados, {i}) OVER (PARTITION BY c.geocode ORDER BY {_WAREHOUSE_ORDER}) AS casos_lag{i}"
+                 for i in range(1, 5))},
+      avg(c.casos_notificados) OVER (PARTITION BY c.geocode ORDER BY {_WAREHOUSE_ORDER}
+                                     ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS casos_media_4sem,
+      CAST(NULL AS TIMESTAMP) AS _loaded_at
+    FROM warehouse_cases c
+    LEFT JOIN weekly_climate_extremes k
+      ON k.geocode = c.geocode AND k.wk = c.ano_epidemiologico * 100 + c.semana_epidemiologica""",
+    extra={"warehouse_cases": _WAREHOUSE_CASES},
+    extra_depends={"warehouse_cases": ["dengue_lines", "places", "uf_codes", "state_names"]})
