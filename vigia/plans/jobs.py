@@ -53,6 +53,9 @@ DEPENDS = {
     "annual_panel": ["silver_cases", "silver_sanitation", "silver_census"],
     "hybrid_panel": ["weekly_panel", "annual_panel"],
 }
+# (partition columns, sort within files); tables not listed are written as
+# they come, in as many files as their tasks produce. Only the station map,
+# one row per station, is written as a single file.
 LAYOUT = {
     "silver_cases": (["uf", "ano_epidemiologico"], None),
     "silver_weather": (["uf", "ano"], None),
@@ -60,6 +63,8 @@ LAYOUT = {
     "hybrid_panel": (["uf"], ["geocode", "ano_epidemiologico", "semana_epidemiologica"]),
 }
 
+SINGLE_FILE = {"station_map"}
+
 
 def daily_transform_run(spark: SparkSession, root: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """Run silver, gold and load stages in dependency order; report the row
@@ -74,10 +79,10 @@ def daily_transform_run(spark: SparkSession, root: str, out: str | None = None,
         try:
             df = _build(spark, root, out, name)
             keys, sort = LAYOUT.get(name, (None, None))
-            if keys:
-                write_partitioned(df, f"{out}/{name}", keys, sort)
-            else:
+            if name in SINGLE_FILE:
                 write_single(df, f"{out}/{name}")
+            else:
+                write_partitioned(df, f"{out}/{name}", keys, sort)
             stored = spark.read.parquet(f"{out}/{name}")
             if name == "silver_cases":
                 enforce(check_cases(stored), strict)

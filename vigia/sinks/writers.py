@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str] | None = None, sort: list[str] | None = None,
-                      mode: str = "overwrite") -> None:
-    """Snappy Parquet, optionally hive-partitioned and sorted within files."""
+                      mode: str = "overwrite", spread: int = 8) -> None:
+    """Snappy Parquet, optionally hive-partitioned and sorted within files.
+
+    Rows are clustered by the partition keys plus a hash bucket of the
+    rows (``spread`` buckets), so a large partition value (one state with a
+    third of the rows) is written by several tasks, never by one, while each
+    task still writes few files. The bucket is a hash of the row, so a
+    retried task receives the same rows.
+    """
     out = df
     if keys:
-        out = out.repartition(*[F.col(k) for k in keys])
+        atomic = [f.name for f in df.schema.fields
+                  if f.dataType.typeName() not in ("map", "array", "struct", "binary")]
+        bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in (sort or atomic)]), F.lit(spread))
+        out = out.repartition(*[F.col(k) for k in keys], bucket)
     if sort:
         out = out.sortWithinPartitions(*sort)
     writer = out.write.mode(mode).option("compression", "snappy")
