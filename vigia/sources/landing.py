@@ -30,13 +30,14 @@ def current_case_lines(reports: DataFrame) -> DataFrame:
 
     Older versions contribute nothing, not even lines the newer one lacks.
     A version landed twice yields each of its lines once: lines equal in
-    (file_path, file_modified, line_no) are whole copies, so a plain
-    ``distinct`` (a hash aggregate with map-side combine, no sort) removes
-    them. The semi join keys on the version, not the file, so a heavily
-    refreshed file spreads over many tasks instead of landing in one.
+    (file_path, file_modified, line_no) are whole copies, so one row is kept
+    per line key. De-duplicating on the key rather than on every column
+    lets the optimizer drop columns no caller reads all the way down to the
+    Parquet scan. The semi join keys on the version, not the file, so a
+    heavily refreshed file spreads over many tasks instead of landing in one.
     """
     current = reports.join(latest_versions(reports), VERSION_KEY, "left_semi")
-    return current.distinct()
+    return current.dropDuplicates([*VERSION_KEY, "line_no"])
 
 
 def case_file_facts(lines: DataFrame) -> DataFrame:
