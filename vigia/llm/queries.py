@@ -16,7 +16,11 @@ from vigia.llm.contamination import benchmark_overlap
 from vigia.llm.exact_duplicates import exact_duplicates
 from vigia.llm.near_duplicates import near_duplicates
 from vigia.llm.packing import pack
+from vigia.llm.secret_scans import secret_digests
 from vigia.llm.toxicity import toxicity
+from vigia.llm.url_filter import filter_urls
+from vigia.llm.web_archive import archived_payloads
+from vigia.session import shared_dir
 from vigia.sources.tables import read_table
 
 
@@ -49,3 +53,18 @@ def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """For every document, how likely it is toxic."""
     return toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to web archives and read back from them."""
+    return archived_payloads(read_table(spark, root, "pages"), shared_dir(spark, "archives"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, by a new ledger."""
+    return secret_digests(read_table(spark, root, "documents"), shared_dir(spark, "secret-ledger"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """For every page, whether its address is accepted."""
+    return filter_urls(read_table(spark, root, "pages"))
