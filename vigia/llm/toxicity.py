@@ -146,7 +146,8 @@ def _score(model, text: str, returned: list[str]):
         for batch in slices(batches, text, 4 << 20):
             row, found = _features(hasher, batch.column(text), known.features)
             total = known.intercept + np.bincount(row, known.weights[found], batch.num_rows)
-            score = 1 / (1 + np.exp(-np.clip(total, -700, 700)))
+            with np.errstate(over="ignore"):
+                score = 1 / (1 + np.exp(-total))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in returned), pa.array(score)], names=[*returned, "score"])
 
     return run
