@@ -75,7 +75,7 @@ def log_ratios(counts: DataFrame) -> DataFrame:
         levels.append(levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(*(F.sum(c).alias(c) for c in classes)))
     # Before any context: the share of each character, with one more of each.
     size = levels[-1].agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in classes)).first()
-    model = levels[-1].select("gram", *((F.col(c) + 1) / F.lit(float(size[c] + size["n"])) for c in classes)).toDF("ending", *(f"p_{c}" for c in classes))
+    model = levels[-1].select("gram", *((F.col(c) + 1) / F.lit(float((size[c] or 0) + size["n"])) for c in classes)).toDF("ending", *(f"p_{c}" for c in classes))
     for level in reversed(levels[:-1]):
         context = Window.partitionBy(F.expr("left(gram, char_length(gram) - 1)"))
         seen = level.select("gram", F.expr("substring(gram, 2)").alias("ending"), *classes,
