@@ -94,3 +94,20 @@ def test_epi_week_start_inverts_key(spark):
     df = spark.createDataFrame([(d,) for d in sundays], "d date")
     back = df.select(calendar.epi_week_start(calendar.epi_week_key("d")).alias("s"), "d").collect()
     assert all(r["s"] == r["d"] for r in back)
+
+
+def test_numbers_with_type_letters_are_not_numbers(spark):
+    from vigia.functions.numbers import decimal_comma, int_from_text
+
+    texts = ["12d", "12f", "0x1p3", "NaN", " 12.0 ", "1e2", "-,3", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = rows.select(int_from_text("t").alias("n"), decimal_comma("t").alias("d")).orderBy("i").collect()
+    assert [r.n for r in got] == [None, None, None, None, 12, 100, None, None, None]
+    assert [r.d for r in got] == [None, None, None, None, 12.0, 100.0, -0.3, None, None]
+
+
+def test_last_value_of_a_repeated_path_key_holds(spark):
+    from vigia.operators.ingest import file_manifest
+
+    files = spark.createDataFrame([("data/silver/x/ano=1/uf=AC/ano=2/f.parquet",)], "path string").selectExpr("path", "timestamp'2024-01-01' modification_time")
+    assert file_manifest(files).first().partitions == {"uf": "AC", "ano": "2"}

@@ -29,13 +29,19 @@ def test_forest_learns_held_out_signal(spark):
     assert m["test"].r2 > 0.9
 
 
-def test_boosted_imputes_missing_features(spark):
-    rows = ml.add_missing_flags(_rows(spark, missing=0.1), ["a", "b"])
-    params = {"maxIter": 40, "maxDepth": 4, "stepSize": 0.2, "subsamplingRate": 0.8}
-    model = ml.boosted(["a", "b"], params, impute=True).fit(rows.filter(F.col("split") == "train"))
+def test_boosted_keeps_the_best_rounds(spark):
+    rows = ml.add_missing_flags(_rows(spark, missing=0.1), ["a", "b"]).withColumn("_valid", F.col("id") % 5 == 0)
+    train = rows.filter(F.col("split") == "train")
+    params = {"maxIter": 60, "maxDepth": 4, "stepSize": 0.2, "subsamplingRate": 0.8}
+    model = ml.fit_boosted(train, ["a", "b"], params, patience=5, impute=True)
+    assert 1 < model.stages[-1].getNumTrees < 60
+    watched = model.transform(train.filter("_valid"))
+    errors = model.stages[-1].evaluateEachIteration(watched.select("features", "label"), "squared")
+    assert min(errors) == errors[-1]
     m = {r.split: r for r in ml.regression_metrics(model.transform(rows)).collect()}
     # rows without ``a`` keep only ``b``'s share of the signal, so the bar is lower
     assert m["test"].r2 > 0.75
+    assert [n for n, _ in ml.feature_importances(model, ["a", "b"])] == ["a", "b"]
 
 
 def test_saved_model_predicts_the_same(spark, tmp_path):

@@ -24,8 +24,12 @@ def finite(d: Column) -> Column:
 
 
 def safe_double(c: Column | str) -> Column:
-    """Trimmed text as a double; empty, invalid or non-finite text is NULL."""
-    return finite(F.trim(_col(c).cast("string")).try_cast("double"))
+    """Trimmed text as a double; empty, invalid or non-finite text is NULL.
+
+    A cast alone would take '12d' and '0x1p3' for numbers.
+    """
+    text = F.trim(_col(c).cast("string"))
+    return finite(F.when(~text.rlike("[dDfFxX]"), text.try_cast("double")))
 
 
 def int_from_text(c: Column | str) -> Column:

@@ -157,9 +157,11 @@ def file_manifest(files: DataFrame, layers: list[str] | None = None) -> DataFram
     kv = F.transform(F.filter(later, lambda s: s.contains("=")), lambda s: F.struct(
         norm_name(F.substring_index(s, "=", 1)).alias("k"),
         F.substr(s, F.instr(s, "=") + 1).alias("v")))
+    # Of a key that the path repeats, the last value holds.
+    last = F.filter(kv, lambda e, i: ~F.exists(F.slice(kv, i + 2, F.size(kv)), lambda later: later["k"] == e["k"]))
     out = rows.select(
         "path", "layer", "dataset", norm_name(F.concat_ws("_", "layer", "dataset")).alias("table_name"),
-        F.map_from_entries(kv).alias("partitions"), F.col("modification_time").cast("timestamp_ntz"),
+        F.map_from_entries(last).alias("partitions"), F.col("modification_time").cast("timestamp_ntz"),
     )
     if layers:
         out = out.filter(F.col("layer").isin(list(layers)))

@@ -132,21 +132,50 @@ def forest(features: list[str], params: dict = FOREST) -> Pipeline:
     ])
 
 
-def boosted(features: list[str], params: dict, impute: bool = False, validation: str | None = None) -> Pipeline:
-    """Boosted trees; missing features are imputed (median of the training
-    rows) with a missing flag per column, since MLlib trees reject NULLs."""
-    stages = []
-    cols = list(features)
+def fit_boosted(train: DataFrame, features: list[str], params: dict, patience: int, impute: bool = False) -> PipelineModel:
+    """Boosted trees up to the round that serves the watched rows best.
+
+    `train` has `label` and `_valid`, true for the rows that are watched and not
+    learned from. Boosting ends once their mean squared error has not improved
+    for `patience` rounds. With `impute`, missing features take the median of all
+    training rows and a flag per column, since MLlib trees reject NULLs.
+
+    MLlib's own early stop has no patience, so the rounds are fitted in runs of
+    doubling length (each repeats the trees of the one before) until the errors
+    show the best round or `maxIter` is reached.
+    """
+    learned, watched = train.filter(~F.col("_valid")), train.filter("_valid")
+    if learned.isEmpty():
+        learned, watched = train, train.limit(0)
+    stages, columns = [], list(features)
     if impute:
         filled = [f"{c}__f" for c in features]
         stages.append(Imputer(inputCols=features, outputCols=filled, strategy="median"))
-        cols = filled + [f"{c}__missing" for c in features]
-    stages.append(VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"))
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", seed=42, featureSubsetStrategy="0.8", **params)
-    if validation:
-        gbt = gbt.setValidationIndicatorCol(validation)
-    stages.append(gbt)
-    return Pipeline(stages=stages)
+        columns = filled + [f"{c}__missing" for c in features]
+    stages.append(VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep"))
+    prepared = Pipeline(stages=stages).fit(train)
+    learned = prepared.transform(learned).select("features", "label").checkpoint()
+    watched = prepared.transform(watched).select("features", "label").checkpoint()
+
+    def fit(rounds: int):
+        return GBTRegressor(seed=42, featureSubsetStrategy="0.8", **{**params, "maxIter": rounds}).fit(learned)
+
+    longest = params["maxIter"]
+    rounds = longest if watched.isEmpty() else min(2 * patience, longest)
+    model = fit(rounds)
+    while not watched.isEmpty():
+        errors = model.evaluateEachIteration(watched, "squared")
+        best, since = 0, 0
+        for i, error in enumerate(errors):
+            best, since = (i, 0) if error < errors[best] or i == 0 else (best, since + 1)
+            if since >= patience:
+                break
+        if since >= patience or rounds == longest:
+            model = model if best + 1 == rounds else fit(best + 1)
+            break
+        rounds = min(2 * rounds, longest)
+        model = fit(rounds)
+    return PipelineModel([*prepared.stages, model])
 
 
 def add_missing_flags(df: DataFrame, features: list[str]) -> DataFrame:
@@ -179,8 +208,11 @@ def _active_spark():
 
 def feature_importances(model: PipelineModel, features: list[str]) -> list[tuple[str, float]]:
     imp = model.stages[-1].featureImportances.toArray().tolist()
-    names = features if len(imp) == len(features) else [f"f{i}" for i in range(len(imp))]
-    return sorted(zip(names, imp), key=lambda t: -t[1])
+    # An imputed model has a second column for each feature, its missing flag.
+    total = dict.fromkeys(features, 0.0)
+    for i, value in enumerate(imp):
+        total[features[i % len(features)]] += value
+    return sorted(total.items(), key=lambda t: -t[1])
 
 
 def importance_group(name: str) -> str:
@@ -270,7 +302,7 @@ def extreme_predictions(scored: DataFrame) -> DataFrame:
         return ranked.select(F.lit(name).alias("lista"), F.row_number().over(w).alias("posicao"), *cols)
 
     return (top(rows, "subestimados", [F.desc("erro")], 5)
-            .unionByName(top(rows, "melhores", [F.asc("rel")], 10))
+            .unionByName(top(rows, "melhores", [F.asc_nulls_last("rel")], 10))
             .unionByName(top(rows.filter(F.col("real") > 50), "piores", [F.desc("rel")], 10)))
 
 

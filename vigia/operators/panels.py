@@ -223,11 +223,8 @@ def place_snapshot(panel: DataFrame, silver_sanitation: DataFrame, state_names:
     ``max_by`` with a struct key runs as a partial aggregate, so picking the
     latest row never sorts a place's whole history on one task.
     """
-    order = F.struct(*[F.col(c) for c in ["ano_epidemiologico", "semana_epidemiologica",
-                                          "uf", "nome_municipio", "data_inicio_semana",
-                                          "casos_notificados", "casos_estimados", "casos_confirmados",
-                                          "incidencia_100k", "nivel_alerta", "populacao",
-                                          "id_temp_media", "id_umidade_media"]])
+    first = [c for c in CASE_ORDER if c in panel.columns]
+    order = F.struct(*first, *[c for c in panel.columns if c not in first])
     last = panel.groupBy("geocode").agg(F.max_by(F.struct(
         "uf", "nome_municipio", "data_inicio_semana", "semana_epidemiologica", "ano_epidemiologico",
         "casos_notificados", "nivel_alerta", "populacao", "incidencia_100k"), order).alias("r"))

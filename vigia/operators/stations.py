@@ -11,11 +11,7 @@ from vigia.functions.numbers import decimal_comma
 from vigia.functions.paths import file_name, station_part
 from vigia.functions.places import _FOLD_DST, _FOLD_SRC, fold_name, state_of
 
-# Known station -> municipality pairs kept by hand; they override name matching.
-# Each pair is (station id, 7-digit geocode).
-DEFAULT_SEED: list[tuple[str, int]] = []
-
-EARTH_RADIUS_KM = 6371.0088
+EARTH_RADIUS_KM = 6371.0
 
 
 def places_with_state(places: DataFrame) -> DataFrame:
@@ -248,11 +244,15 @@ def nearest_place(stations: DataFrame, places: DataFrame) -> DataFrame:
     return _closest(_candidates(blocks.join(exact_level, ["station_id", "level"], "left_semi"), cells))
 
 
+def usable_position() -> F.Column:
+    """Both coordinates are given and on the globe."""
+    return F.coalesce(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180), F.lit(False))
+
+
 def station_positions(registry: DataFrame) -> DataFrame:
     """One position per station id from its registry records: the coordinates
-    of its latest file (by path) that has both."""
-    located = registry.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                              & F.col("estacao_id").isNotNull())
+    of its latest file (by path) that has usable ones."""
+    located = registry.filter(usable_position() & F.col("estacao_id").isNotNull())
     latest = located.groupBy("estacao_id").agg(
         F.max_by(F.struct("latitude", "longitude", "estacao_nome", "uf"), F.col("file_path")).alias("_p"))
     return latest.select("estacao_id", "_p.estacao_nome", "_p.uf", "_p.latitude", "_p.longitude")

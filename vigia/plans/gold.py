@@ -257,12 +257,19 @@ def normalize_columns(spark: SparkSession, root: str) -> DataFrame:
     return styled.withColumn("colide", F.size(F.collect_set("original").over(w)) > 1)
 
 
-def station_seed_overrides(spark: SparkSession, root: str, seed: list[tuple[str, int]] | None = None) -> DataFrame:
-    """The name-based station map with literal (station, geocode) pairs
-    taking precedence."""
-    pairs = station_ops.DEFAULT_SEED if seed is None else seed
-    seed_df = spark.createDataFrame(pairs, "estacao_id string, geocode bigint")
-    return station_ops.apply_seed(P.station_map(spark, root), seed_df)
+def station_seed_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """The name-based station map with the hand-kept pairs taking precedence."""
+    return station_ops.apply_seed(P.station_map(spark, root), read_table(spark, root, "station_seed"))
+
+
+def nearest_place(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's nearest municipality, and the one it is given: the name match where there is one."""
+    headers = read_table(spark, root, "station_file_headers")
+    positions = station_ops.station_positions(station_ops.station_registry(headers))
+    named = station_ops.station_map(weather_ops.station_names(headers), P.places(spark, root))
+    seats = read_table(spark, root, "place_positions").filter(station_ops.usable_position())
+    return station_ops.fallback_station_map(positions, named, seats).select(
+        "estacao_id", "geocode", "geocode_proximo", F.col("distancia_proximo_km").alias("distancia_km"))
 
 
 def publish_gold_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:

@@ -83,9 +83,9 @@ def hybrid_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sanitation_view(spark: SparkSession, root: str, regiao: str | None = None,
-                    esgoto=(0.0, 100.0), perda=(0.0, 100.0), filtered: bool = False) -> DataFrame:
-    """Annual panel with incidence, after the dashboard filter when asked."""
+                    esgoto: tuple[float, float] | None = None, perda: tuple[float, float] | None = None) -> DataFrame:
+    """Annual panel with incidence, after the dashboard filter when any filter is given."""
     annual = annual_panel(spark, root)
-    if filtered or regiao is not None:
-        annual = san_ops.filter_sanitation(annual, regiao, esgoto, perda)
+    if regiao is not None or esgoto is not None or perda is not None:
+        annual = san_ops.filter_sanitation(annual, regiao, esgoto or (0.0, 100.0), perda or (0.0, 100.0))
     return san_ops.sanitation_view(annual)

@@ -45,6 +45,26 @@ def _text(node) -> str:
     return "".join(node.itertext()) if node is not None else ""
 
 
+def _number(text: str | None) -> str | None:
+    """A number cell as text: whole numbers as digits alone."""
+    if text is None or re.fullmatch(r"-?\d+", text):
+        return text
+    number = float(text)
+    return str(int(number)) if number.is_integer() else text
+
+
+def _shared_text(item) -> str:
+    """A shared string without its reading aids."""
+    return "".join(t.text or "" for t in [*item.findall("m:t", _NS), *item.findall("m:r/m:t", _NS)])
+
+
+def _paragraph(node) -> str:
+    """Text of a paragraph; repeated spaces, tabs and line breaks are elements."""
+    tag = node.tag.rpartition("}")[2]
+    own = {"s": " " * int(node.get(f"{{{_NS['text']}}}c", "1")), "tab": "\t", "line-break": "\n"}.get(tag, node.text or "")
+    return own + "".join(_paragraph(child) + (child.tail or "") for child in node)
+
+
 def xlsx_rows(data: bytes) -> list[list[str | None]]:
     """Rows of the first worksheet of an .xlsx file as text cells."""
     z = zipfile.ZipFile(io.BytesIO(data))
@@ -52,7 +72,7 @@ def xlsx_rows(data: bytes) -> list[list[str | None]]:
     shared: list[str] = []
     if "xl/sharedStrings.xml" in names:
         root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in root.findall("m:si", _NS)]
+        shared = [_shared_text(si) for si in root.findall("m:si", _NS)]
     sheet = "xl/worksheets/sheet1.xml"
     if "xl/workbook.xml" in names and "xl/_rels/workbook.xml.rels" in names:
         wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
@@ -80,6 +100,7 @@ def xlsx_rows(data: bytes) -> list[list[str | None]]:
             else:
                 v = c.find("m:v", _NS)
                 value = v.text if v is not None else None
+                value = _number(value) if kind in (None, "n") else value
             cells.extend([None] * (idx - len(cells)))
             cells.append(value)
         rows.append(cells)
@@ -101,10 +122,10 @@ def ods_rows(data: bytes) -> list[list[str | None]]:
         for cell in row:
             if not cell.tag.endswith("table-cell") and not cell.tag.endswith("covered-table-cell"):
                 continue
-            value = cell.get(f"{{{_NS['office']}}}value")
+            value = _number(cell.get(f"{{{_NS['office']}}}value")) or cell.get(f"{{{_NS['office']}}}date-value")
             if value is None:
                 paragraphs = cell.findall("text:p", _NS)
-                value = "\n".join(_text(p) for p in paragraphs) if paragraphs else None
+                value = "\n".join(_paragraph(p) for p in paragraphs) if paragraphs else None
             cells.extend([value] * int(cell.get(rep_attr, "1")))
         while cells and cells[-1] is None:
             cells.pop()
@@ -141,7 +162,7 @@ def _cells_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows, member = _sheet_rows(name, bytes(content)), None
             else:
                 z = zipfile.ZipFile(io.BytesIO(bytes(content)))
-                members = [m for m in z.namelist() if m.lower().endswith((".csv", ".txt")) or _is_sheet(m)]
+                members = [m for m in z.namelist() if m.lower().endswith(".csv") or _is_sheet(m)]
                 if not members:
                     continue
                 member = members[0]

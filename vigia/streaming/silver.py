@@ -10,6 +10,7 @@ rows; progress itself lives in the stream checkpoint on shared storage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,9 @@ def _previous_state(spark: SparkSession, state: str, batch_id: int) -> DataFrame
     """The state version written by the latest batch before ``batch_id``."""
     try:
         versions = spark.read.parquet(state).select("_batch").distinct()
-    except Exception:
+    except AnalysisException as missing:  # any other failure must stop the batch
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     prev = versions.filter(F.col("_batch") < batch_id).agg(F.max("_batch")).first()[0]
     if prev is None:
@@ -42,12 +45,21 @@ def _write_state(df: DataFrame, state: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(state).filter(F.col("_batch") == batch_id).drop("_batch")
 
 
-def _overwrite_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
-    spark = df.sparkSession
+def _refresh(silver: DataFrame, touched: DataFrame, path: str, keys: list[str]) -> None:
+    """Bring the touched partitions of the table at `path` to what `silver` holds.
+
+    Only they are rewritten. An overwrite leaves partitions alone that get no
+    rows, so if one is empty now, the table is replaced as a whole.
+    """
+    spark = silver.sparkSession
+    touched = touched.select(*keys).distinct().checkpoint()
+    same = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
+    part = silver.alias("s").join(touched.alias("t"), same, "left_semi").checkpoint()
+    emptied = not touched.alias("s").join(part.select(*keys).distinct().alias("t"), same, "left_anti").isEmpty()
     before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if emptied else "dynamic")
     try:
-        df.repartition(*keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
+        (silver if emptied else part).hint("rebalance", *(F.col(k) for k in keys)).write.mode("overwrite").partitionBy(*keys).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
@@ -68,12 +80,8 @@ def stream_silver_cases(spark: SparkSession, landing: str, schema, places: DataF
         touched = current.join(changed, "file_path", "left_semi")
         if prev is not None:
             touched = touched.unionByName(prev.join(changed, "file_path", "left_semi"))
-        parts = case_ops.silver_cases(touched, places, years).select("uf", "ano_epidemiologico").distinct()
-        silver = case_ops.silver_cases(current, places, years)
-        silver = silver.join(parts, [silver["uf"].eqNullSafe(parts["uf"]),
-                                     silver["ano_epidemiologico"].eqNullSafe(parts["ano_epidemiologico"])],
-                             "left_semi")
-        _overwrite_partitions(silver, out, ["uf", "ano_epidemiologico"])
+        _refresh(case_ops.silver_cases(current, places, years), case_ops.silver_cases(touched, places, years),
+                 out, ["uf", "ano_epidemiologico"])
 
     stream = spark.readStream.schema(schema).parquet(landing)
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -102,11 +110,11 @@ def stream_silver_weather(spark: SparkSession, landing: str, schema, out: str, s
         merged = new if prev is None else prev.unionByName(new)
         best = _best(merged, payload)
         current = _write_state(best, state, batch_id)
-        parts = new.select("uf", "ano").distinct()
-        silver = current.join(parts, [current["uf"].eqNullSafe(parts["uf"]), current["ano"].eqNullSafe(parts["ano"])],
-                              "left_semi").select("uf", "estacao_id", "filename", "data_medicao", "hora_utc",
-                                                  *weather_ops.SILVER_MEASURES, "ano")
-        _overwrite_partitions(silver, out, ["uf", "ano"])
+        touched = new.select("uf", "ano")
+        if prev is not None:  # a later file may take a station-hour from another partition
+            touched = touched.union(prev.join(new.select(*weather_ops.READING_KEY).distinct(), weather_ops.READING_KEY, "left_semi").select("uf", "ano"))
+        silver = current.select("uf", "estacao_id", "filename", "data_medicao", "hora_utc", *weather_ops.SILVER_MEASURES, "ano")
+        _refresh(silver, touched, out, ["uf", "ano"])
 
     stream = spark.readStream.schema(schema).parquet(landing)
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
