@@ -2,10 +2,11 @@
 
 Each document's tokens are hashed into a vector of a few dimensions, whose
 place on a Hilbert curve is the document's key. Spark range-sorts the documents
-by that key, and each partition is cut into sequences along the curve, so the
-documents that share a sequence resemble each other. Documents are cut where a
-sequence is full; what a partition has left at its end fills sequences whose
-lengths are powers of two, so there is no padding.
+by that key, long ones in parts so that partitions are even, and each partition
+is cut into sequences along the curve, so the documents that share a sequence
+resemble each other. Documents are cut where a sequence is full; what a
+partition has left at its end fills sequences whose lengths are powers of two,
+so there is no padding.
 """
 
 from __future__ import annotations
@@ -127,8 +128,11 @@ def _tokenize(vocabulary):
             sums = np.stack([np.add.reduceat(directions[:, i][ids], starts, dtype=np.float64) for i in range(DIMENSIONS)], axis=1)
             unit = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
             places = np.clip((unit + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(hilbert_keys(places, BITS)), pa.array(tokens, pa.binary())], names=["doc_id", "curve_key", "tokens"])
+            rows = [(doc, key, at // 2, len(t) // 2, t[at : at + 2 * SEQUENCE_TOKENS])
+                    for doc, key, t in zip(batch.column("doc_id").to_pylist(), hilbert_keys(places, BITS).tolist(), tokens, strict=True)
+                    for at in range(0, len(t), 2 * SEQUENCE_TOKENS)]
+            kinds = {"doc_id": pa.int64(), "curve_key": pa.int64(), "start": pa.int64(), "doc_tokens": pa.int64(), "tokens": pa.binary()}
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds.values(), strict=True)], names=list(kinds))
 
     return run
 
@@ -152,12 +156,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "token_ids" else pa.int64()) for c, n in zip(columns, names, strict=True)], names=names)
 
     for batch in batches:
-        for doc, tokens in zip(batch.column("doc_id").to_pylist(), batch.column("tokens"), strict=True):
-            ids = np.frombuffer(tokens.as_buffer(), dtype=np.uint16)
+        for doc, start, total, tokens in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "doc_tokens", "tokens")), strict=True):
+            ids = np.frombuffer(tokens, dtype=np.uint16)
             at = 0
             while at < len(ids):
                 n = min(room, len(ids) - at)
-                open_pieces.append((doc, at, n, len(ids), sequence, SEQUENCE_TOKENS - room, ids[at : at + n].astype("<u4").tobytes()))
+                open_pieces.append((doc, start + at, n, total, sequence, SEQUENCE_TOKENS - room, ids[at : at + n].astype("<u4").tobytes()))
                 at, room = at + n, room - n
                 if not room:
                     rows.extend(open_pieces)
@@ -194,8 +198,9 @@ def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         vocabulary = spark.sparkContext.broadcast(file.read())
     # Kept, as Spark reads the keys once to sample the range splitters and again to sort.
     tokens = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _tokenize(vocabulary), "doc_id long, curve_key long, tokens binary").checkpoint()
-    keys = ["curve_key", "doc_id"]  # with the id, a group of copies may be split
+        _tokenize(vocabulary), "doc_id long, curve_key long, start long, doc_tokens long, tokens binary").checkpoint()
+    # With the id, a group of copies may be split, and with the start, a long document.
+    keys = ["curve_key", "doc_id", "start"]
     shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return tokens.repartitionByRange(shuffles, *keys).sortWithinPartitions(*keys).select("doc_id", "tokens").mapInArrow(
+    return tokens.repartitionByRange(shuffles, *keys).sortWithinPartitions(*keys).drop("curve_key").mapInArrow(
         _cut, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary")
