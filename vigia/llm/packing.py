@@ -12,6 +12,7 @@ so there is no padding.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,7 +48,8 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._model = self._tokenizer.model
-        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(added) or "$^")
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         hidden = [b for b in range(256) if b not in shown]
         # The byte-level alphabet: printable bytes stand for themselves, the others for characters from 256.
@@ -55,29 +57,30 @@ class WordTokenizer:
         self._words: dict[str, bytes] = {}
 
     def _encode(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word) and not any(a in word for a in self._added):
+        if word.isascii() and word.isalpha():
+            ids = [t.id for t in self._model.tokenize(word.lower())]
+        elif _PLAIN.fullmatch(word) and not self._added.search(word):
             pieces = _PIECES.findall(word.lower())
             if not word.isascii():
                 pieces = [p.encode().decode("latin-1").translate(self._alphabet) for p in pieces]
             ids = [t.id for p in pieces for t in self._model.tokenize(p)]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, dtype=np.uint32).astype(np.uint16).tobytes()
+        return array("H", ids).tobytes()
 
     def __call__(self, text: str) -> bytes:
         """Ids of the whole text, 16 bits each."""
         # Python also splits at these, which the vocabulary takes as signs.
         words = text.split() if not any(c in text for c in "\x1c\x1d\x1e\x1f") else _SPACE.split(text)
         known = self._words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    known[w] = self._encode(w)
-            return b"".join([known[w] for w in words])
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        ids = list(map(known.get, words))
+        if None in ids:
+            for i, word in enumerate(words):
+                if ids[i] is None:
+                    ids[i] = known[word] = known.get(word) or self._encode(word)
+        return b"".join(ids)
 
 
 def hilbert_keys(places: np.ndarray, bits: int) -> np.ndarray:
