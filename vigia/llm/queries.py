@@ -17,6 +17,7 @@ from vigia.llm.exact_duplicates import exact_duplicates
 from vigia.llm.near_duplicates import near_duplicates
 from vigia.llm.packing import pack
 from vigia.llm.secret_scans import secret_digests
+from vigia.llm.similar_lines import without_repeated_lines
 from vigia.llm.toxicity import toxicity
 from vigia.llm.url_filter import filter_urls
 from vigia.llm.web_archive import archived_payloads
@@ -35,6 +36,11 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, which lines went, and documents that hold an earlier match."""
+    return without_repeated_lines(read_table(spark, root, "documents")).select("doc_id", "text", "removed_lines", "earlier_docs")
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """For every document, how much of it are benchmark passages."""
     return benchmark_overlap(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
