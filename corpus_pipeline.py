@@ -31,8 +31,8 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    """One document of each group of near copies, which share four fifths of their word shingles."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -15,3 +15,12 @@ def test_stages(spark, docs, rows, tmp_path):
     assert kept.where(kept.text == text).isEmpty()
     packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
     assert packed == {r.doc_id for r in kept.select("doc_id").collect()}
+
+
+def test_near_copies_from_four_fifths_on(spark):
+    """Of two made-up texts that share 96 of 116 shingles (0.83), one stays; with 91 of 121 (0.75), both do."""
+    words = [f"w{i}" for i in range(110)]
+    for changed, left in ((2, 1), (3, 2)):
+        other = [f"new{i}" if i in range(20, 20 + 10 * changed, 10) else w for i, w in enumerate(words)]
+        docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+        assert corpus_pipeline.without_near_copies(spark, docs, "").count() == left

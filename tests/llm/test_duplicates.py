@@ -4,8 +4,10 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
+
 from vigia.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
-from vigia.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from vigia.llm.near_duplicates import band_shape, drop_near_duplicates, near_duplicates
 
 
 def normal(text):
@@ -40,7 +42,8 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_groups(docs, rows):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_groups(docs, rows, percent):
     sets = [(i, shingles(t)) for i, t, *_ in rows if i is not None]
     parent = {i: i for i, _ in sets}
 
@@ -51,10 +54,10 @@ def test_near_groups(docs, rows):
 
     for k, (i, a) in enumerate(sets):
         for j, b in sets[:k]:
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 x, y = sorted((root(i), root(j)))
                 parent[y] = x
-    got = near_duplicates(docs).collect()
+    got = near_duplicates(docs, percent=percent).collect()
     assert len(got) == len(rows)
     sizes = dict(sets)
     for r in got:
@@ -65,6 +68,12 @@ def test_near_groups(docs, rows):
     assert len({r.component_id for r in got}) < len(sizes) - 60
 
 
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95])
+def test_bands_seldom_miss_a_pair(percent):
+    bands, rows = band_shape(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 1 / 85_000
+
+
 def test_near_groups_in_small_blocks(docs, monkeypatch):
     """A cluster that is split over many blocks gives the same groups."""
     whole = {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()}

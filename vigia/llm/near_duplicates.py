@@ -27,8 +27,8 @@ from vigia.llm.components import components
 from vigia.llm.words import NOT_SPACE, WordHasher, mix, slices
 
 SHINGLE_WORDS = 5
-#: 24 bands of 6: a pair at similarity 0.85 misses every band once in 85,000 times.
-BANDS, BAND_ROWS = 24, 6
+#: Signature coordinates at most, and how often a pair just similar enough may miss every band.
+COORDINATES, MISSED = 145, 1 / 85_000
 #: Shingles of the sets that one task compares at a time (8 bytes each), by half.
 BLOCK_SHINGLES = 2_000_000
 #: Ids up to this number (16 MB) are sent to every executor; more are joined by shuffle.
@@ -63,15 +63,22 @@ def _ranks(places: np.ndarray, shift: int) -> np.ndarray:
     return x
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands, and coordinates in each: the longest bands that miss a
+    pair of `percent` / 100 similarity no more often than `MISSED`."""
+    rows = max((n for n in range(1, COORDINATES + 1) if (1 - (percent / 100) ** n) ** (COORDINATES // n) <= MISSED), default=1)
+    return COORDINATES // rows, rows
+
+
+def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     """One row of band keys for each (not empty) set."""
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     places = (mix(np.concatenate(sets)) >> np.uint64(32)).astype(np.uint32)
-    keys = np.empty((len(sets), BANDS), dtype=np.uint64)
-    for band in range(BANDS):
+    keys = np.empty((len(sets), bands), dtype=np.uint64)
+    for band in range(bands):
         key = np.full(len(sets), band + 1, dtype=np.uint64)
-        for row in range(BAND_ROWS):
-            least = np.minimum.reduceat(_ranks(places, band * BAND_ROWS + row), starts)
+        for row in range(rows):
+            least = np.minimum.reduceat(_ranks(places, band * rows + row), starts)
             key = mix(key * _STEP + least)
         keys[:, band] = key
     return keys
@@ -82,18 +89,23 @@ def _set_id(shingles: np.ndarray) -> bytes:
     return b"".join(int(np.sum(mix(shingles + np.uint64(k)), dtype=np.uint64)).to_bytes(8, "little") for k in (1, 2))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher(NOT_SPACE)
-    for batch in slices(batches, "text", 1 << 19):
-        sets = shingle_sets(hasher, batch.column("text"))
-        full = [s for s in sets if len(s)]
-        keys = iter(band_keys(full).view(np.int64).tolist() if full else [])
-        yield pa.RecordBatch.from_arrays([
-            batch.column("id"),
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([_set_id(s) if len(s) else None for s in sets], pa.binary()),
-            pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
-        ], names=["id", "n_shingles", "set_id", "bands"])
+def _signatures(percent: int):
+    shape = band_shape(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(NOT_SPACE)
+        for batch in slices(batches, "text", 1 << 19):
+            sets = shingle_sets(hasher, batch.column("text"))
+            full = [s for s in sets if len(s)]
+            keys = iter(band_keys(full, *shape).view(np.int64).tolist() if full else [])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id"),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([_set_id(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
+            ], names=["id", "n_shingles", "set_id", "bands"])
+
+    return run
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +197,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = texts.mapInArrow(_signatures, "id long, n_shingles long, set_id binary, bands array<long>").checkpoint()
+    signed = texts.mapInArrow(_signatures(percent), "id long, n_shingles long, set_id binary, bands array<long>").checkpoint()
     distinct = (signed.where("id is not null and set_id is not null").groupBy("set_id")
                 .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
     distinct = distinct.checkpoint()
@@ -217,8 +229,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The rows of `docs` (`doc_id, text`, ...) that `near_duplicates` keeps, with all their columns."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct().checkpoint()
+    dropped = near_duplicates(docs, percent=percent).where(~F.col("kept")).select("doc_id").distinct().checkpoint()
     small = dropped.count() <= BROADCAST_IDS
     return docs.join(F.broadcast(dropped) if small else dropped, "doc_id", "left_anti").select(*docs.columns)
