@@ -37,8 +37,8 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one, which lines went, and documents that hold an earlier match."""
-    return without_repeated_lines(read_table(spark, root, "documents")).select("doc_id", "text", "removed_lines", "earlier_docs")
+    """Every document without the lines that repeat an earlier one, which lines went, documents that hold an earlier match, and classes and links of lines."""
+    return without_repeated_lines(read_table(spark, root, "documents")).select("doc_id", "text", "removed_lines", "earlier_docs", "line_classes")
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
