@@ -58,3 +58,13 @@ def test_model_tells_hosts_apart(spark):
     got = filter_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
     assert len(got) == 300
     assert sum(r.verdict == ("allow" if r.page_id % 2 else "block") for r in got) >= 290
+
+
+def test_model_reads_the_query(spark):
+    """Made-up redirects that differ only after the question mark."""
+    rng = random.Random(4)
+    rows = [(i, f"https://{'open' if i % 3 == 0 else 'good' if i % 2 else 'bad'}/to?u={''.join(rng.choices('aeiou' if i % 2 else 'xqzjw', k=12))}") for i in range(900)]
+    rules = (Rule("good", "/", "allow"), Rule("bad", "/", "block"))
+    got = filter_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
+    assert len(got) == 300
+    assert sum(r.verdict == ("allow" if r.page_id % 2 else "block") for r in got) >= 290

@@ -41,13 +41,13 @@ RULES = (
 )
 
 
-def host_and_path(url: Column) -> tuple[Column, Column]:
+def url_parts(url: Column) -> tuple[Column, Column, Column]:
     """What follows the first `://`, up to `/`, `?` or `#`, with A-Z lower-cased;
-    and from there up to `?` or `#`. Both are empty without `://`."""
+    from there up to `?` or `#`; and the rest. All are empty without `://`."""
     rest = F.when(F.contains(url, F.lit("://")), F.substring(url, F.locate("://", url) + 3, F.lit(2**31 - 1))).otherwise("")
     rest = F.coalesce(rest, F.lit(""))
     host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
-    return F.translate(host, _CAPITALS, _SMALL), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
+    return F.translate(host, _CAPITALS, _SMALL), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), F.regexp_extract(rest, r"(?s)^[^?#]*(.*)", 1)
 
 
 def fitting_rule(rules: tuple[Rule, ...]) -> Column:
@@ -60,7 +60,7 @@ def fitting_rule(rules: tuple[Rule, ...]) -> Column:
 
 def _characters(urls: DataFrame) -> DataFrame:
     """Each character with the four before it, from the host on; one row for each place."""
-    padded = F.concat(F.lit("\n" * ORDER), F.col("host"), F.col("path"), F.lit("\n"))
+    padded = F.concat(F.lit("\n" * ORDER), F.col("host"), F.col("path"), F.col("query"), F.lit("\n"))
     places = F.sequence(F.lit(1), F.char_length(padded) - ORDER)
     return urls.withColumn("padded", padded).withColumn("place", F.explode(places)).select(
         *urls.columns, F.substring("padded", F.col("place"), F.lit(ORDER + 1)).alias("gram"))
@@ -112,21 +112,21 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Returns `page_id, host, path, rule` (the longest rule that fits, as host and
     path; else NULL), `verdict` (allow or block) and `score` (NULL where a rule
     decides; higher is likelier accepted). A NULL url has an empty host and path.
-    Equal hosts and paths are scored once. With no examples, every score is 0 and allowed.
+    The models read all that follows `://`; equal URLs are scored once. With no examples, every score is 0 and allowed.
     """
-    host, path = host_and_path(F.col("url"))
-    judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("fit", fitting_rule(rules))
-    urls = judged.select("host", "path", "fit.verdict").distinct().withColumn(
-        "aside", F.pmod(F.xxhash64("host", "path"), F.lit(KEPT_ASIDE)) == 0).withColumn("address", F.unhex(F.md5(F.concat("host", "path"))))
+    host, path, query = url_parts(F.col("url"))
+    judged = pages.select("page_id", host.alias("host"), path.alias("path"), query.alias("query")).withColumn("fit", fitting_rule(rules))
+    urls = judged.select("host", "path", "query", "fit.verdict").distinct().withColumn(
+        "aside", F.pmod(F.xxhash64("host", "path", "query"), F.lit(KEPT_ASIDE)) == 0).withColumn("address", F.unhex(F.md5(F.concat("host", "path", "query"))))
     train = {v: F.count_if((F.col("verdict") == v) & ~F.col("aside")) for v in ("allow", "block")}
     characters = _characters(urls)
     counts = characters.groupBy("gram").agg(train["allow"].alias("accepted"), train["block"].alias("rejected")).checkpoint()
     ratios = log_ratios(counts).checkpoint()
     open_urls = urls.where(F.col("verdict").isNull() | F.col("aside"))
-    scores = (_characters(open_urls.select("address", "host", "path")).select("address", "gram").join(ratios, "gram")
+    scores = (_characters(open_urls.select("address", "host", "path", "query")).select("address", "gram").join(ratios, "gram")
               .groupBy("address").agg(F.avg("ratio").alias("score")))
-    scored = open_urls.join(scores, "address").select("host", "path", "verdict", "score").checkpoint()
+    scored = open_urls.join(scores, "address").select("host", "path", "query", "verdict", "score").checkpoint()
     limit = _limit(scored.where("verdict is not null"))
     by_model = F.when(F.col("score") >= limit, "allow").otherwise("block")
-    return judged.join(scored.where("verdict is null").drop("verdict"), ["host", "path"], "left").select(
+    return judged.join(scored.where("verdict is null").drop("verdict"), ["host", "path", "query"], "left").select(
         "page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", by_model).alias("verdict"), "score")
