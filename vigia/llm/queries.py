@@ -16,6 +16,7 @@ from vigia.llm.contamination import benchmark_overlap
 from vigia.llm.exact_duplicates import exact_duplicates
 from vigia.llm.near_duplicates import near_duplicates
 from vigia.llm.packing import pack
+from vigia.llm.pieces import decode, encode
 from vigia.llm.secret_scans import secret_digests
 from vigia.llm.similar_lines import without_repeated_lines
 from vigia.llm.toxicity import toxicity
@@ -25,9 +26,9 @@ from vigia.session import shared_dir
 from vigia.sources.tables import read_table
 
 
-def tokenizer_path() -> str:
-    """The word-level vocabulary in the folder named by TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder named by TOKENIZER_DIR, by default the word-level one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +75,11 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """For every page, whether its address is accepted."""
     return filter_urls(read_table(spark, root, "pages"))
+
+
+def piece_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, how many pieces it has, a digest of their ids and one of the text that they give back."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    read = decode(encode(read_table(spark, root, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return read.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
