@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigia.functions.numbers import int_from_text, safe_double
+from vigia.functions.paths import file_number, folder_value, folder_year
 
 CASE_FIELDS = ["data_iniSE", "SE", "casos", "casos_est", "casos_est_min", "casos_est_max"]
 POPULATION_SOURCE = "IBGE_SIDRA_6579"
@@ -63,6 +64,38 @@ def case_payload_status(log: DataFrame) -> DataFrame:
     return case_payloads(log).select("fetch_id", "geocode", "disease", "year", "valid")
 
 
+#: A municipality's year of one disease, which is fetched and landed as a whole.
+PLACE_YEAR = ["disease", "year", "geocode"]
+WEEKLY_VALUES = ["line_no", "data_iniSE", "SE", "casos", "casos_est", "casos_est_min", "casos_est_max"]
+
+
+def landed_place_years(lines: DataFrame) -> DataFrame:
+    """Current landed case lines by place-year, with the time of their file as `versao`."""
+    path = F.col("file_path")
+    return lines.select(
+        folder_value(path, "disease").alias("disease"), folder_year(path).alias("year"), file_number(path).alias("geocode"),
+        *(int_from_text("casos").alias(c) if c == "casos" else c for c in WEEKLY_VALUES),
+        F.lit(None).cast("bigint").alias("fetch_id"), F.col("file_modified").cast("timestamp_ntz").alias("versao"))
+
+
+def fetched_place_years(log: DataFrame) -> DataFrame:
+    """Lines of the valid responses to requests for whole years, with the time
+    of the request as `versao`. A response for some weeks only can't stand for a year."""
+    whole = log.filter((F.col("ew_start") == 1) & (F.col("ew_end") == 53))
+    times = whole.select("fetch_id", F.col("started_at").cast("timestamp_ntz").alias("versao"))
+    return parse_case_payloads(whole).join(times, "fetch_id").select(
+        "disease", "year", F.col("geocode").cast("bigint").alias("geocode"), *WEEKLY_VALUES, "fetch_id", "versao")
+
+
+def newest_place_years(versions: DataFrame) -> DataFrame:
+    """Lines of the newest version of each place-year. At equal times a response
+    beats a file, and the later response the earlier one."""
+    version = F.struct("versao", "fetch_id")  # NULL, as for files, comes first
+    newest = versions.groupBy(*PLACE_YEAR).agg(F.max(version).alias("_newest"))
+    same = [versions[c].eqNullSafe(newest[c]) for c in PLACE_YEAR]
+    return versions.join(newest, [*same, F.struct(versions["versao"], versions["fetch_id"]) == F.col("_newest")], "left_semi")
+
+
 def parse_population_payloads(responses: DataFrame) -> DataFrame:
     """One population per (geocode, year): the latest usable response wins
     (greatest requested_at, then request_id)."""

@@ -187,8 +187,31 @@ def scan_secrets(docs: DataFrame, name_patterns: list[str] = SECRET_FILE_PATTERN
     return by_name.unionByName(by_text)
 
 
-def assertion_rows(df: DataFrame, condition: Column, order: list[str], k: int | None = None) -> DataFrame:
-    """Rows that break an assertion (condition true), in a stable order; the
-    first ``k`` when a sample for a report is wanted."""
-    out = df.filter(_no(condition)).orderBy(*order)
-    return out.limit(k) if k else out
+ASSERTIONS = ("brz_infodengue_not_empty", "slv_dengue_geocode_valid", "gold_no_negative_cases", "gold_population_positive", "ml_features_complete")
+
+
+def failed_rows(bronze: DataFrame, silver: DataFrame, panel: DataFrame, features: DataFrame) -> DataFrame:
+    """Every row that breaks a warehouse assertion, once for each that it breaks.
+
+    Returns `assertion`, the row's place and week, and `valor`, the offending
+    number where the assertion is about one. An empty ``bronze`` gives one row
+    with the assertion only. Each table is read once.
+    """
+    c = F.col
+
+    def broken(table: DataFrame, *checks: tuple[str, Column, Column]) -> DataFrame:
+        found = F.array(*(F.when(_no(offends), F.struct(F.lit(name).alias("assertion"), value.cast("double").alias("valor"))) for name, offends, value in checks))
+        week = [c(name).cast("int").alias(name) for name in ("ano_epidemiologico", "semana_epidemiologica")]
+        return table.select(c("geocode").cast("bigint").alias("geocode"), *week, F.explode(F.filter(found, lambda f: f.isNotNull())).alias("f")).select(
+            "f.assertion", "geocode", "ano_epidemiologico", "semana_epidemiologica", "f.valor")
+
+    _, geocode, negative, population, complete = ASSERTIONS
+    none = F.lit(None)
+    empty = bronze.limit(1).agg(F.count("*").alias("n")).where("n = 0").select(
+        F.lit(ASSERTIONS[0]).alias("assertion"), none.cast("bigint").alias("geocode"), none.cast("int").alias("ano_epidemiologico"),
+        none.cast("int").alias("semana_epidemiologica"), none.cast("double").alias("valor"))
+    missing = c("target_casos").isNull() | c("casos_lag1").isNull() | c("casos_lag2").isNull() | c("temp_media").isNull()
+    return (empty.union(broken(silver, (geocode, c("geocode").isNull() | ~c("geocode").between(1100000, 5399999), none)))
+            .union(broken(panel, (negative, c("casos_notificados") < 0, c("casos_notificados")),
+                          (population, c("populacao").isNull() | (c("populacao") <= 0), c("populacao"))))
+            .union(broken(features, (complete, missing, none))))

@@ -17,6 +17,8 @@ from vigia.operators.cases import warehouse_cases
 from vigia.operators.directory import detect_key_columns as detect_columns
 from vigia.operators.windows import forward_fill
 from vigia.plans import pipeline as P
+from vigia.session import shared_dir
+from vigia.sources.landing import dengue_lines
 from vigia.sources.tables import read_table
 
 FILL_COLUMNS = ["agua_cobertura_total_pct", "esgoto_cobertura_total_pct", "agua_perda_distribuicao_pct",
@@ -125,30 +127,27 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return feature_table(P.weekly_panel(spark, root))
 
 
+def list_failed_rows(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """All rows that break a warehouse assertion, written to the `quarantine`
+    table (by default a new one) to be corrected or held back."""
+    from vigia.operators.ml import feature_table
+
+    folder = shared_dir(spark, "assertions")
+    # Silver and panel are built once, though several assertions read them.
+    P.silver_cases(spark, root).write.parquet(f"{folder}/silver")
+    silver = spark.read.parquet(f"{folder}/silver")
+    panel_ops.weekly_panel(silver, P.weekly_climate(spark, root)).write.parquet(f"{folder}/panel")
+    panel = spark.read.parquet(f"{folder}/panel")
+    out = quarantine or f"{folder}/quarantine"
+    q.failed_rows(dengue_lines(P.current_cases(spark, root)), silver, panel, feature_table(panel)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def assertion_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Offending-row counts of the five warehouse assertions."""
-    from vigia.sources.landing import dengue_lines
-
-    c = F.col
-    bronze = dengue_lines(P.current_cases(spark, root)).agg(
-        F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("bigint").alias("failures")
-    ).select(F.lit("brz_infodengue_not_empty").alias("assertion"), "failures")
-    silver = P.silver_cases(spark, root).agg(F.count_if(
-        c("geocode").isNull() | ~c("geocode").between(1100000, 5399999)).alias("failures")
-    ).select(F.lit("slv_dengue_geocode_valid").alias("assertion"), "failures")
-    panel = P.weekly_panel(spark, root)
-    gold = panel.agg(
-        F.count_if(c("casos_notificados") < 0).alias("neg"),
-        F.count_if(c("populacao").isNull() | (c("populacao") <= 0)).alias("pop"),
-    ).select(F.explode(F.array(
-        F.struct(F.lit("gold_no_negative_cases").alias("assertion"), c("neg").alias("failures")),
-        F.struct(F.lit("gold_population_positive").alias("assertion"), c("pop").alias("failures")),
-    )).alias("x")).select("x.*")
-    feats = build_feature_table(spark, root).agg(F.count_if(
-        c("target_casos").isNull() | c("casos_lag1").isNull() | c("casos_lag2").isNull() | c("temp_media").isNull()
-    ).alias("failures")).select(F.lit("ml_features_complete").alias("assertion"), "failures")
-    return bronze.unionByName(silver).unionByName(gold).unionByName(feats).select(
-        "assertion", F.col("failures").cast("bigint"))
+    """Numbers of rows that break the five warehouse assertions."""
+    counts = list_failed_rows(spark, root).groupBy("assertion").count()
+    names = spark.createDataFrame([(name,) for name in q.ASSERTIONS], "assertion string")
+    return names.join(counts, "assertion", "left").select("assertion", F.coalesce("count", F.lit(0)).alias("failures"))
 
 
 def validate_contract(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +275,6 @@ def publish_gold_tables(spark: SparkSession, root: str, database: str | None = N
     """Replace warehouse tables with the gold panels: week-start partitions,
     rows clustered by state and place within files. Tables live under the
     shared checkpoint folder as external tables of the session catalog."""
-    from vigia.session import shared_dir
     from vigia.sinks.writers import publish_table, table_name_from_stem
 
     base = shared_dir(spark, "warehouse")

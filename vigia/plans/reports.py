@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from vigia.operators import cases as case_ops
 from vigia.operators import reports as rep
 from vigia.operators import stats
+from vigia.operators import surveillance
 from vigia.plans import pipeline as P
+from vigia.sources.tables import read_table
 
 CLIMATE_SET = ["casos_notificados", "inmet_temp_media", "inmet_precip_tot", "inmet_temp_media_lag1",
                "inmet_precip_tot_lag1"]
@@ -182,3 +184,14 @@ def case_autocorrelation(spark: SparkSession, root: str, filters: dict | None =
 def linear_fit(spark: SparkSession, root: str, x: str = "inmet_temp_media", y: str = "casos_notificados",
                filters: dict | None = None) -> DataFrame:
     return stats.linear_fit(_panel(spark, root, filters), x, y)
+
+
+def reporting_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How complete a week's cases are n weeks after it began."""
+    return surveillance.reporting_delay(read_table(spark, root, "case_reports"))
+
+
+def endemic_channel(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """Weeks of a year against the same weeks of earlier years."""
+    return surveillance.endemic_channel(P.silver_cases(spark, root), year).select(
+        "geocode", "semana_epidemiologica", "casos", "anos_base", "media", "desvio", "limite", "acima")

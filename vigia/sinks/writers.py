@@ -2,7 +2,7 @@
 
 Partitioned writes first cluster rows by the partition keys so each task
 writes few files; replacing a landing uses dynamic partition overwrite so
-only the partitions present in the new data are replaced.
+only the partitions with newer data are replaced.
 """
 
 from __future__ import annotations
@@ -43,24 +43,24 @@ def write_single(df: DataFrame, path: str, sort: list[str] | None = None) -> Non
     out.write.mode("overwrite").parquet(path)
 
 
-def refresh_landing(rows: DataFrame, path: str, keys: list[str], fmt: str = "csv") -> None:
-    """Replace whole (disease, year, place) partitions with newly landed rows.
+def refresh_landing(versions: DataFrame, path: str, keys: list[str], version: list[str]) -> DataFrame:
+    """Bring the landing at ``path`` up to date and return it.
 
-    Dynamic partition overwrite touches only the partitions present in
-    ``rows``, so a refreshed place-year replaces its earlier file as a whole
-    and leaves the rest of the landing alone.
+    ``versions`` holds the lines of one version per value of ``keys``, the
+    partition columns; ``version`` are the columns that tell which is newer.
+    Partitions whose version is newer than the landed one are replaced as a
+    whole, all others are left as they are, so doing it again changes nothing.
     """
-    spark = rows.sparkSession
-    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        w = rows.repartition(*[F.col(k) for k in keys]).write.mode("overwrite").partitionBy(*keys)
-        if fmt == "csv":
-            w.option("header", True).csv(path)
-        else:
-            w.format(fmt).save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    spark = versions.sparkSession
+    schema = versions.select(*[c for c in versions.columns if c not in keys], *keys).schema
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*keys).parquet(path)  # makes it if it is missing
+    landed = spark.read.schema(schema).parquet(path)
+    held = landed.groupBy(*keys).agg(F.max(F.struct(*version)).alias("_held"))
+    newer = versions.join(held, keys, "left").where(F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))).drop("_held")
+    # Stored first, as what is read here is replaced below.
+    (newer.checkpoint().repartition(*keys).sortWithinPartitions(*keys).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
+    return spark.read.schema(schema).parquet(path).select(*versions.columns)
 
 
 def publish_table(df: DataFrame, name: str, partition_by: list[str] | None = None,

@@ -28,12 +28,12 @@ BATCH_RECORDS = 5000
 Record = tuple[str | None, int, dict[str, str | None]]
 
 
-def delimited_records(data: bytes) -> Iterator[Record]:
-    """Records of a CSV file by header name, counted from 1.
+def delimited(data: bytes) -> tuple[list[str], Iterator[list[str]]]:
+    """Header (empty if there is none) and further lines of a CSV file.
 
     UTF-8 (without its byte order mark) where valid, else Latin-1; the separator
-    is the one most frequent in the header line. Blank lines are skipped, empty
-    fields are NULL; quoted fields may hold separators and line breaks.
+    is the one most frequent in the header line. Blank lines are skipped; quoted
+    fields may hold separators and line breaks.
     """
     try:
         text = data.decode("utf-8-sig")
@@ -42,9 +42,18 @@ def delimited_records(data: bytes) -> Iterator[Record]:
     header_line = next((line for line in io.StringIO(text) if line.strip()), "")
     csv.field_size_limit(1 << 30)
     rows = (r for r in csv.reader(io.StringIO(text, newline=""), delimiter=max(SEPARATORS, key=header_line.count)) if r and (len(r) > 1 or r[0].strip()))
-    header = next(rows, [])
+    return next(rows, []), rows
+
+
+def records_of(header: list[str], rows: Iterator[list[str]]) -> Iterator[tuple[int, dict[str, str | None]]]:
+    """Lines by header name, counted from 1; empty fields are NULL."""
     for row_no, row in enumerate(rows, start=1):
-        yield None, row_no, {name: value or None for name, value in zip(header, row)}
+        yield row_no, {name: value or None for name, value in zip(header, row)}
+
+
+def delimited_records(data: bytes) -> Iterator[Record]:
+    """Records of a CSV file by header name; see `delimited`."""
+    return ((None, row_no, record) for row_no, record in records_of(*delimited(data)))
 
 
 def _sheet_records(rows: list[list[str | None]], skip_rows: int) -> Iterator[tuple[int, dict[str, str | None]]]:
