@@ -60,3 +60,18 @@ def strip_dot_zero(c: Column | str) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, NULL when den is 0 or NULL (SQL semantics, never inf)."""
     return F.try_divide(num, F.when(den != 0, den))
+
+
+# Readings carry at most a few decimals; summing them as decimals is exact,
+# so weekly totals do not depend on the order rows reach an aggregate.
+EXACT = "decimal(30,10)"
+
+
+def exact_sum(col: str) -> Column:
+    """Sum of a double column computed exactly, returned as double."""
+    return F.sum(F.col(col).cast(EXACT)).cast("double")
+
+
+def exact_avg(col: str) -> Column:
+    """Mean of a double column from an exact sum, returned as double."""
+    return F.try_divide(F.sum(F.col(col).cast(EXACT)), F.count(col)).cast("double")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.calendar import week_key
 from vigia.functions.labels import sewage_band
-from vigia.functions.numbers import safe_div, strip_dot_zero
+from vigia.functions.numbers import exact_avg, exact_sum, safe_div, strip_dot_zero
 from vigia.operators.cases import SILVER_CASE_COLUMNS, annual_cases
 from vigia.operators.windows import add_lags, trailing_mean
 
@@ -33,21 +33,6 @@ CASE_ORDER = ["ano_epidemiologico", "semana_epidemiologica"] + [
 ]
 
 
-# Readings carry at most a few decimals; summing them as decimals is exact,
-# so weekly totals do not depend on the order rows reach an aggregate.
-EXACT = "decimal(30,10)"
-
-
-def exact_sum(col: str) -> F.Column:
-    """Sum of a double column computed exactly, returned as double."""
-    return F.sum(F.col(col).cast(EXACT)).cast("double")
-
-
-def exact_avg(col: str) -> F.Column:
-    """Mean of a double column from an exact sum, returned as double."""
-    return F.try_divide(F.sum(F.col(col).cast(EXACT)), F.count(col)).cast("double")
-
-
 def geocode_readings(readings: DataFrame, mapping: DataFrame) -> DataFrame:
     """Readings of mapped stations with their municipality.
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.numbers import decimal_comma
+from vigia.functions.calendar import week_key
+from vigia.functions.numbers import decimal_comma, exact_avg, exact_sum
 from vigia.functions.paths import file_name, station_part
 from vigia.functions.places import _FOLD_DST, _FOLD_SRC, fold_name, state_of
+from vigia.session import shared_dir
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -281,3 +284,54 @@ def fallback_station_map(positions: DataFrame, name_map: DataFrame, place_positi
         F.coalesce("geocode_nome", "geocode_proximo").alias("geocode"),
         F.when(F.col("geocode_nome").isNotNull(), F.lit("nome"))
          .when(F.col("geocode_proximo").isNotNull(), F.lit("distancia")).alias("metodo"))
+
+
+#: Grid levels searched one after the other for the nearest reporting station:
+#: cells of 1.4, 5.6 and 22.5 degrees, then half the globe.
+SEARCH_LEVELS = (2, 4, 6, 9)
+
+
+def station_weeks(readings: DataFrame) -> DataFrame:
+    """Mean temperature and rain per station and week of hourly silver weather;
+    weeks without a temperature are left out."""
+    weeks = readings.groupBy("estacao_id", week_key("data_medicao").alias("semana_chave")).agg(
+        exact_avg("temperatura_c").alias("temp_media"), exact_sum("precipitacao_mm").alias("precip_tot"))
+    return weeks.where("temp_media is not null and estacao_id is not null and semana_chave is not null")
+
+
+def climate_of_nearest_station(weeks: DataFrame, positions: DataFrame, places: DataFrame) -> DataFrame:
+    """Weekly climate of every place from the nearest station that reports in that week.
+
+    ``weeks`` as from :func:`station_weeks`, ``positions`` has (estacao_id,
+    latitude, longitude), ``places`` (geocode, latitude, longitude). One row per
+    place and per week in which any positioned station reports; ties go to the
+    smaller station id. As stations fall silent and return, a place's station changes.
+
+    Places look in the 3x3 cells around them first, and only place-weeks that
+    find no station within the reach of these look in the next coarser grid. So
+    no place meets all stations unless all others are silent or far away.
+    """
+    spark, folder = weeks.sparkSession, shared_dir(weeks.sparkSession, "nearest-climate")
+    located = weeks.join(positions.select("estacao_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")), "estacao_id")
+    located.write.parquet(f"{folder}/stations")
+    located = spark.read.parquet(f"{folder}/stations")
+    # Weeks are bounded by the time axis.
+    keys = sorted(r[0] for r in located.select("semana_chave").distinct().collect())
+    todo = places.select("geocode", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
+                         F.explode(F.array(*map(F.lit, keys)).cast("array<int>")).alias("semana_chave"))
+    steps = F.array(*map(F.lit, (-1, 0, 1)))
+    found = []
+    for level in SEARCH_LEVELS:
+        size = F.lit(_cell_size(level))
+        row, column = _cells(F.col("s_lat"), F.col("s_lon"), size)
+        around = (located.withColumn("dy", F.explode(steps)).withColumn("dx", F.explode(steps))
+                  .select("*", (row + F.col("dy")).alias("row"), F.pmod(column + F.col("dx"), F.round(360 / size).cast("long")).alias("column")))
+        row, column = _cells(F.col("p_lat"), F.col("p_lon"), size)
+        near = todo.withColumn("row", row).withColumn("column", column).join(around, ["semana_chave", "row", "column"], "left")
+        distance = haversine_km("p_lat", "p_lon", "s_lat", "s_lon")
+        station = F.when(distance <= _block_reach_km(F.col("p_lat"), size), F.struct(distance.alias("distancia_km"), "estacao_id", "temp_media", "precip_tot"))
+        (near.groupBy("geocode", "p_lat", "p_lon", "semana_chave").agg(F.min(station).alias("nearest")).write.parquet(f"{folder}/level-{level}"))
+        searched = spark.read.parquet(f"{folder}/level-{level}")
+        found.append(searched.where("nearest is not null").select("geocode", "semana_chave", "nearest.*"))
+        todo = searched.where("nearest is null").drop("nearest")
+    return reduce(DataFrame.union, found).select("geocode", "semana_chave", "estacao_id", "distancia_km", "temp_media", "precip_tot")

@@ -271,6 +271,15 @@ def nearest_place(spark: SparkSession, root: str) -> DataFrame:
         "estacao_id", "geocode", "geocode_proximo", F.col("distancia_proximo_km").alias("distancia_km"))
 
 
+def fill_municipal_climate(spark: SparkSession, root: str) -> DataFrame:
+    """A weekly climate series for every municipality, stored as a table."""
+    positions = station_ops.station_positions(station_ops.station_registry(read_table(spark, root, "station_file_headers")))
+    seats = read_table(spark, root, "place_positions").filter(station_ops.usable_position())
+    out = shared_dir(spark, "municipal-climate")
+    station_ops.climate_of_nearest_station(station_ops.station_weeks(P.silver_weather(spark, root)), positions, seats).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def publish_gold_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Replace warehouse tables with the gold panels: week-start partitions,
     rows clustered by state and place within files. Tables live under the
