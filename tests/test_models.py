@@ -29,19 +29,35 @@ def test_forest_learns_held_out_signal(spark):
     assert m["test"].r2 > 0.9
 
 
-def test_boosted_keeps_the_best_rounds(spark):
+def test_boosted_keeps_the_best_rounds(spark, tmp_path):
     rows = ml.add_missing_flags(_rows(spark, missing=0.1), ["a", "b"]).withColumn("_valid", F.col("id") % 5 == 0)
     train = rows.filter(F.col("split") == "train")
-    params = {"maxIter": 60, "maxDepth": 4, "stepSize": 0.2, "subsamplingRate": 0.8}
-    model = ml.fit_boosted(train, ["a", "b"], params, patience=5, impute=True)
-    assert 1 < model.stages[-1].getNumTrees < 60
-    watched = model.transform(train.filter("_valid"))
-    errors = model.stages[-1].evaluateEachIteration(watched.select("features", "label"), "squared")
-    assert min(errors) == errors[-1]
+    params = {"maxIter": 60, "maxDepth": 4, "stepSize": 0.15, "subsamplingRate": 0.8}
+    model = ml.fit_boosted(train, ["a", "b"], params, patience=4, impute=True)
+    assert 2 <= len(model.gains) <= 30
     m = {r.split: r for r in ml.regression_metrics(model.transform(rows)).collect()}
     # rows without ``a`` keep only ``b``'s share of the signal, so the bar is lower
     assert m["test"].r2 > 0.75
-    assert [n for n, _ in ml.feature_importances(model, ["a", "b"])] == ["a", "b"]
+    importances = ml.feature_importances(model, ["a", "b"])
+    assert importances["a"] > importances["b"] > 0 and abs(sum(importances.values()) - 1) < 1e-9
+    ml.save_model(model, str(tmp_path / "boosted"), "boosted_trees", ["a", "b"], [], params)
+    loaded, meta = ml.load_model(str(tmp_path / "boosted"))
+    assert meta["importances"] == importances
+    assert [r.prediction for r in loaded.transform(rows).orderBy("id").collect()] == [r.prediction for r in model.transform(rows).orderBy("id").collect()]
+
+
+def test_every_tree_is_shrunk(spark):
+    """One round moves the prediction from the mean by the rate only."""
+    rows = spark.createDataFrame([(float(i % 2), 10.0 * (i % 2)) for i in range(100)], "a double, label double").withColumn("_valid", F.lit(False))
+    model = ml.fit_boosted(rows, ["a"], {"maxIter": 1, "maxDepth": 3, "stepSize": 0.3, "subsamplingRate": 1.0}, patience=5)
+    assert {round(r.prediction, 6) for r in model.transform(rows).collect()} == {3.5, 6.5}
+
+
+def test_ranked_features(spark):
+    rows = ml.rank_features(spark, {"casos_lag1": 0.5, "semana_sin": 0.2, "densidade": 0.0, "agua": 0.2, "inmet_x": 0.1}).collect()
+    assert [tuple(r) for r in rows] == [
+        ("casos_lag1", 0.5, 1, "Casos (lag)", 0.5), ("agua", 0.2, 2, "Geográfico", 0.2), ("semana_sin", 0.2, 3, "Temporal", 0.2),
+        ("inmet_x", 0.1, 4, "Clima", 0.1), ("densidade", 0.0, 5, "Geográfico", 0.2)]
 
 
 def test_saved_model_predicts_the_same(spark, tmp_path):

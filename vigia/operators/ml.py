@@ -7,18 +7,19 @@ JSON sidecar of metadata. Evaluation is one aggregate per split.
 from __future__ import annotations
 
 import datetime
+import itertools
 import json
 import math
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.calendar import cyclic_week, high_season
-from vigia.functions.labels import case_risk
+from vigia.functions.labels import case_risk, incidence_risk
 from vigia.functions.numbers import safe_div
 from vigia.functions.places import place_bucket, region_code, region_of
 
@@ -37,6 +38,8 @@ FOREST = {"numTrees": 100, "maxDepth": 15, "minInstancesPerNode": 2, "seed": 42}
 BOOSTED_SELECT = {"maxIter": 200, "maxDepth": 10, "stepSize": 0.1, "subsamplingRate": 0.8}
 BOOSTED_ANNUAL = {"maxIter": 300, "maxDepth": 8, "stepSize": 0.05, "subsamplingRate": 0.8}
 BOOSTED_HYBRID = {"maxIter": 500, "maxDepth": 9, "stepSize": 0.03, "subsamplingRate": 0.8}
+#: How far trees that boosting grows side by side may go in one step.
+ROUND_STEP = 0.3
 
 HYBRID_FEATURES = [*CASE_HISTORY, "agua_cobertura_total_pct", "esgoto_cobertura_total_pct",
                    "agua_perda_distribuicao_pct", "densidade_domiciliada", "semana_sin", "semana_cos",
@@ -136,17 +139,18 @@ def fit_boosted(train: DataFrame, features: list[str], params: dict, patience: i
     """Boosted trees up to the round that serves the watched rows best.
 
     `train` has `label` and `_valid`, true for the rows that are watched and not
-    learned from. Boosting ends once their mean squared error has not improved
-    for `patience` rounds. With `impute`, missing features take the median of all
+    learned from. The model starts from the mean label and adds trees fitted to
+    what is left to explain, all of them shrunk. It has `maxIter` trees at most
+    and ends once the watched rows' mean absolute error has not improved for
+    `patience` trees. With `impute`, missing features take the median of all
     training rows and a flag per column, since MLlib trees reject NULLs.
 
-    MLlib's own early stop has no patience, so the rounds are fitted in runs of
-    doubling length (each repeats the trees of the one before) until the errors
-    show the best round or `maxIter` is reached.
+    Trees of one round are grown side by side on samples of rows and features, as
+    they can share each pass over the data. A round is as large as leaves its step
+    small, and steps as far as its trees would one after the other.
     """
-    learned, watched = train.filter(~F.col("_valid")), train.filter("_valid")
-    if learned.isEmpty():
-        learned, watched = train, train.limit(0)
+    if train.filter(~F.col("_valid")).isEmpty():
+        train = train.withColumn("_valid", F.lit(False))
     stages, columns = [], list(features)
     if impute:
         filled = [f"{c}__f" for c in features]
@@ -154,28 +158,32 @@ def fit_boosted(train: DataFrame, features: list[str], params: dict, patience: i
         columns = filled + [f"{c}__missing" for c in features]
     stages.append(VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep"))
     prepared = Pipeline(stages=stages).fit(train)
-    learned = prepared.transform(learned).select("features", "label").checkpoint()
-    watched = prepared.transform(watched).select("features", "label").checkpoint()
-
-    def fit(rounds: int):
-        return GBTRegressor(seed=42, featureSubsetStrategy="0.8", **{**params, "maxIter": rounds}).fit(learned)
-
-    longest = params["maxIter"]
-    rounds = longest if watched.isEmpty() else min(2 * patience, longest)
-    model = fit(rounds)
-    while not watched.isEmpty():
-        errors = model.evaluateEachIteration(watched, "squared")
-        best, since = 0, 0
-        for i, error in enumerate(errors):
-            best, since = (i, 0) if error < errors[best] or i == 0 else (best, since + 1)
-            if since >= patience:
-                break
-        if since >= patience or rounds == longest:
-            model = model if best + 1 == rounds else fit(best + 1)
-            break
-        rounds = min(2 * rounds, longest)
-        model = fit(rounds)
-    return PipelineModel([*prepared.stages, model])
+    mean = train.filter(~F.col("_valid")).agg(F.avg("label")).first()[0]
+    rows = prepared.transform(train).select("features", "_valid", (F.col("label") - mean).alias("_left")).checkpoint()
+
+    rate = params["stepSize"]
+    together = max(1, round(ROUND_STEP / rate))
+    step = 1 - (1 - rate) ** together
+    forests, best, lowest, before = [], 0, math.inf, None
+    errors = (F.avg(F.when(~F.col("_valid"), F.col("_left") * F.col("_left"))), F.avg(F.when(F.col("_valid"), F.abs("_left"))))
+    while len(forests) * together < params["maxIter"] and (len(forests) - best) * together < max(patience, together):
+        grower = RandomForestRegressor(
+            labelCol="_left", predictionCol=f"_trees_{len(forests)}", numTrees=together, maxDepth=params["maxDepth"],
+            subsamplingRate=params["subsamplingRate"], featureSubsetStrategy="0.8", bootstrap=False, seed=42 + len(forests))
+        grown = grower.fit(rows.filter(~F.col("_valid")))
+        before = rows.agg(*errors).first()[0] if before is None else before
+        rows = grown.transform(rows).select("features", "_valid", (F.col("_left") - step * F.col(grower.getPredictionCol())).alias("_left")).checkpoint()
+        left, watched = rows.agg(*errors).first()
+        forests.append((grown, max(before - left, 0.0)))
+        before = left
+        if watched is None or watched < lowest:
+            best, lowest = len(forests), math.inf if watched is None else watched
+    forests = forests[:best]
+    names = [grown.getPredictionCol() for grown, _ in forests]
+    total = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(names)}), {mean!r}D + {step!r}D * ({' + '.join(names)}) AS prediction FROM __THIS__")
+    model = PipelineModel([*prepared.stages, *(grown for grown, _ in forests), total])
+    model.gains = [gain for _, gain in forests]
+    return model
 
 
 def add_missing_flags(df: DataFrame, features: list[str]) -> DataFrame:
@@ -185,10 +193,10 @@ def add_missing_flags(df: DataFrame, features: list[str]) -> DataFrame:
 
 def save_model(model: PipelineModel, path: str, kind: str, features: list[str], metrics: list[dict],
                params: dict) -> None:
-    """Pipeline model plus a JSON sidecar: type, ordered features, metrics,
-    parameters and time."""
+    """Pipeline model plus a JSON sidecar: type, ordered features and their
+    importances, metrics, parameters and time."""
     model.write().overwrite().save(path)
-    meta = {"type": kind, "features": features, "metrics": metrics, "params": params,
+    meta = {"type": kind, "features": features, "importances": feature_importances(model, features), "metrics": metrics, "params": params,
             "trained_at": datetime.datetime.now(datetime.timezone.utc).isoformat()}
     _active_spark().createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, "_vigia_meta"))
@@ -201,30 +209,32 @@ def load_model(path: str) -> tuple[PipelineModel, dict]:
 
 
 def _active_spark():
-    from pyspark.sql import SparkSession
-
     return SparkSession.getActiveSession()
 
 
-def feature_importances(model: PipelineModel, features: list[str]) -> list[tuple[str, float]]:
-    imp = model.stages[-1].featureImportances.toArray().tolist()
-    # An imputed model has a second column for each feature, its missing flag.
+def feature_importances(model: PipelineModel, features: list[str]) -> dict[str, float]:
+    """What share each feature's splits have in the fall of the error; all 0
+    for a model that never splits. Of a boosted model just fitted."""
     total = dict.fromkeys(features, 0.0)
-    for i, value in enumerate(imp):
-        total[features[i % len(features)]] += value
-    return sorted(total.items(), key=lambda t: -t[1])
+    grown = [stage for stage in model.stages if hasattr(stage, "featureImportances")]
+    for stage, gain in zip(grown, getattr(model, "gains", [1.0] * len(grown)), strict=True):
+        for i, value in enumerate(stage.featureImportances.toArray().tolist()):
+            # An imputed model has a second column for each feature, its missing flag.
+            total[features[i % len(features)]] += gain * value
+    whole = sum(total.values())
+    return {name: value / whole if whole else 0.0 for name, value in total.items()}
+
 
+#: Groups of features by what their names contain, tested in this order.
+FEATURE_GROUPS = [("casos", "Casos (lag)"), ("inmet", "Clima"), ("semana", "Temporal"), ("ano", "Temporal"), ("", "Geográfico")]
 
-def importance_group(name: str) -> str:
-    """Feature group by name, tested in order: cases, station climate,
-    calendar, else geographic."""
-    if "casos" in name:
-        return "casos"
-    if "inmet" in name:
-        return "inmet"
-    if "semana" in name or "ano" in name:
-        return "temporal"
-    return "geografico"
+
+def rank_features(spark: SparkSession, importances: dict[str, float]) -> DataFrame:
+    """Importances with their rank, group and the sum over the group."""
+    ranked = sorted(importances.items(), key=lambda item: (-item[1], item[0]))
+    groups = {name: next(group for part, group in FEATURE_GROUPS if part in name) for name in importances}
+    rows = [(name, value, place, groups[name], math.fsum(v for n, v in ranked if groups[n] == groups[name])) for place, (name, value) in enumerate(ranked, start=1)]
+    return spark.createDataFrame(rows, "feature string, importancia double, posicao int, grupo string, importancia_grupo double")
 
 
 def score(model: PipelineModel, rows: DataFrame, clip: bool = True) -> DataFrame:
@@ -337,3 +347,23 @@ def verdict(r2: float | None, fold_sd: float | None, bias: float | None):
     label = F.when((r2v > 0.9) & (sd < 0.1), "confiavel").when(r2v > 0.7, "bom").otherwise("fraco")
     return [r2v.alias("r2"), sd.alias("desvio_folds"), b.alias("vies"), label.alias("veredito"),
             F.coalesce(b.between(-5, 5), F.lit(False)).alias("sem_vies")]
+
+
+def structural_grid(spark: SparkSession, density=(50.0, 150.0, 1000.0), loss=(15.0, 35.0, 60.0), sewage=(20.0, 60.0, 95.0), water=(70.0, 95.0),
+                    weeks=(10, 30), last_cases: float = 50.0, earlier_cases: float = 45.0, mean_cases: float = 48.0, year: int = 2024) -> DataFrame:
+    """What-if scenarios of density and sanitation with the features of the hybrid
+    model, for a place with the given recent cases and no unusual weather."""
+    grid = list(itertools.product(density, loss, sewage, water, weeks))
+    df = spark.createDataFrame(grid, "densidade double, agua_perda double, esgoto double, agua double, semana int")
+    sin, cos = cyclic_week("semana")
+    known = {
+        "densidade_domiciliada": F.col("densidade"), "agua_perda_distribuicao_pct": F.col("agua_perda"), "esgoto_cobertura_total_pct": F.col("esgoto"),
+        "agua_cobertura_total_pct": F.col("agua"), "casos_lag1": F.lit(last_cases), **{f"casos_lag{k}": F.lit(earlier_cases) for k in range(2, 5)},
+        "casos_media_4sem": F.lit(mean_cases), "semana_sin": sin, "semana_cos": cos, "ano_epidemiologico": F.lit(year)}
+    return df.withColumns(known | {c: F.lit(0.0) for c in HYBRID_FEATURES if c.startswith("inmet_")})
+
+
+def score_structural(model: PipelineModel, grid: DataFrame) -> DataFrame:
+    """Weekly incidence and its risk level for each scenario."""
+    scored = model.transform(add_missing_flags(grid, HYBRID_FEATURES)).withColumn("previsto", F.greatest(F.col("prediction"), F.lit(0.0)))
+    return scored.select("densidade", "agua_perda", "esgoto", "agua", "semana", "previsto", incidence_risk("previsto").alias("risco"))
