@@ -1,5 +1,7 @@
 """Statistics against brute-force pandas on small rows built here (ties and NULLs included)."""
 
+import random
+
 import pandas as pd
 import pytest
 
@@ -65,3 +67,19 @@ def test_band_means_lowest_edge_excluded(spark):
     df = spark.createDataFrame([(0.0, 1.0), (10.0, 2.0), (20.0, 4.0), (90.0, 8.0), (None, 16.0)], "c double, inc double")
     out = {r["faixa"]: r["incidencia_media"] for r in stats.band_means(df, "c", [0, 20, 50, 80, 100], list("abcd"), "inc").collect()}
     assert out == {"a": 3.0, "b": None, "c": None, "d": 8.0}
+
+
+@pytest.mark.parametrize("accuracy", [3, 10000])
+def test_exact_quantiles_match_pandas(spark, accuracy):
+    """Also where the approximate cuts are far off."""
+    rng = random.Random(8)
+    data = [(rng.choice(["a", "b", None]), rng.choice([0.0, 0.0, 1.0, rng.gauss(5, 3), None])) for _ in range(3000)] + [("one", 4.0), ("two", 1.0), ("two", 2.0), ("none", None)]
+    df, pdf = spark.createDataFrame(data, "g string, v double").repartition(5), pd.DataFrame(data, columns=["g", "v"])
+    probs = [0.0, 0.1, 0.25, 0.5, 0.999, 1.0]
+    found = {r.g: r.quantis for r in stats.exact_quantiles(df, "v", probs, ["g"], accuracy).collect()}
+    assert set(found) == {"a", "b", None, "one", "two"}
+    for group, quantiles in found.items():
+        own = pdf[pdf["g"].isna() if group is None else pdf["g"] == group]["v"]
+        assert quantiles == pytest.approx(own.quantile(probs).tolist())
+    assert stats.quantiles_of(df, "v", probs) == pytest.approx(pdf["v"].quantile(probs).tolist())
+    assert stats.quantiles_of(df.limit(0), "v", [0.5]) == [None]

@@ -22,6 +22,7 @@ from vigia.functions.calendar import cyclic_week, high_season
 from vigia.functions.labels import case_risk, incidence_risk
 from vigia.functions.numbers import safe_div
 from vigia.functions.places import place_bucket, region_code, region_of
+from vigia.operators.stats import exact_quantiles
 
 CLIMATE_FEATURES = ["inmet_temp_media", "inmet_precip_tot",
                     *[f"inmet_temp_media_lag{k}" for k in range(1, 5)],
@@ -265,8 +266,9 @@ def error_by_group(scored: DataFrame, uf_of_rows: DataFrame) -> DataFrame:
         F.avg("erro").alias("erro_medio")).select(
         F.lit("semana").alias("grupo"), "chave", nod.alias("mae"), "casos", "previsto_total", "erro_medio",
         nod.alias("q1"), nod.alias("mediana"), nod.alias("q3"))
-    by_region = rows.groupBy(region_of("uf").alias("chave")).agg(
-        F.percentile("erro_abs", [0.25, 0.5, 0.75]).alias("_q")).select(
+    quartiles = exact_quantiles(rows.select(region_of("uf").alias("chave"), "erro_abs"), "erro_abs", [0.25, 0.5, 0.75], ["chave"])
+    regions = rows.select(region_of("uf").alias("chave")).distinct()  # also those without an error
+    by_region = regions.join(quartiles.select(F.col("chave").alias("_k"), F.col("quantis").alias("_q")), F.col("chave").eqNullSafe(F.col("_k")), "left").select(
         F.lit("regiao").alias("grupo"), "chave", nod.alias("mae"), nol.alias("casos"), nod.alias("previsto_total"),
         nod.alias("erro_medio"), F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("mediana"), F.col("_q")[2].alias("q3"))
     return by_uf.unionByName(by_week).unionByName(by_region)

@@ -13,6 +13,7 @@ from vigia.functions.calendar import period_label
 from vigia.functions.numbers import safe_div
 from vigia.functions.places import region_of, ufs_of_region
 from vigia.operators.panels import CASE_ORDER
+from vigia.operators.stats import quantiles_of
 
 
 def critical_places(panel: DataFrame, year: int = 2024, threshold: float = 300.0, k: int = 10) -> DataFrame:
@@ -238,12 +239,12 @@ def risk_levels(panel: DataFrame) -> DataFrame:
 
 
 def sanitation_kpis(view: DataFrame) -> DataFrame:
+    view = view.select("esgoto_cobertura_total_pct", "agua_perda_distribuicao_pct", "incidencia").checkpoint()  # read several times
     return view.agg(
         F.count(F.lit(1)).alias("municipios"),
         F.avg("esgoto_cobertura_total_pct").alias("esgoto_media"),
         F.avg("agua_perda_distribuicao_pct").alias("perda_media"),
-        F.median("incidencia").alias("incidencia_mediana"),
-    )
+    ).withColumn("incidencia_mediana", F.lit(quantiles_of(view, "incidencia", [0.5])[0]).cast("double"))
 
 
 def state_sanitation(view: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Statistics over panels: descriptions, correlations, ranks, fits, bins.
 
 Everything is one or a few distributed aggregates. Quantiles are exact
-(``percentile``) or bounded-error (``percentile_approx``); ranks for the
-rank correlation are computed from value counts in range buckets, so no
-step sorts a whole column on one task.
+(``exact_quantiles``) or bounded-error (``percentile_approx``); they and the
+ranks for the rank correlation come from value counts in ranges, so no step
+sorts or merges a whole column on one task.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigia.functions.numbers import safe_div
+
 
 def pearson(a: Column | str, b: Column | str) -> Column:
     """Pearson r over rows where both are non-NULL; NULL when either side is
@@ -53,6 +55,48 @@ def correlation_table(df: DataFrame, pairs: list[tuple[str, str]], names: list[t
     return agg.select(F.explode(F.array(*rows)).alias("x")).select("x.*")
 
 
+def exact_quantiles(values: DataFrame, value: str, probs: list[float], by: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
+    """Exact quantiles of ``value`` in each group, interpolated between neighbours.
+
+    Returns ``by`` and ``quantis``, an array in order of ``probs``; NULL values do
+    not count, and groups without others are left out. Needs ``spark.checkpoint.dir``.
+
+    Approximate quantiles a little below and above each wanted one cut the values
+    into ranges. Counting the ranges tells in which of them the wanted places lie,
+    and only those, about ``4 / accuracy`` of the values each, are sorted. The
+    result is exact however good the cuts are.
+    """
+    by = by or []
+    group = F.struct(*by) if by else F.struct(F.lit(0).alias("_all"))
+    rows = values.select(group.alias("_g"), F.col(value).cast("double").alias("_v")).where("_v is not null").checkpoint()
+    near = sorted({min(max(p + d / accuracy, 0.0), 1.0) for p in probs for d in (-2, 2)})
+    cuts = rows.groupBy("_g").agg(F.percentile_approx("_v", near, accuracy).alias("_cuts"))
+    ranged = rows.join(cuts, "_g").select("_g", "_v", F.size(F.filter("_cuts", lambda cut: cut < F.col("_v"))).alias("_range"))
+    # One row per group and range; what stands before a range gives the place of its first value.
+    ranges = ranged.groupBy("_g", "_range").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy("_g").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumns({"_before": F.coalesce(F.sum("_n").over(before), F.lit(0)), "_all": F.sum("_n").over(Window.partitionBy("_g"))})
+    places = F.array(*(F.struct(F.lit(i).alias("i"), (F.lit(p) * (F.col("_all") - 1)).alias("at")) for i, p in enumerate(probs)))
+    wanted = ranges.select("_g", "_range", "_before", "_n", F.explode(places).alias("w")).select(
+        "_g", "_range", "_before", "_n", "w.*", F.explode(F.array_distinct(F.array(F.floor("w.at"), F.ceil("w.at")))).alias("place"))
+    wanted = wanted.where((F.col("place") >= F.col("_before")) & (F.col("place") < F.col("_before") + F.col("_n")))
+    inside = ranged.join(wanted.select("_g", "_range").distinct(), ["_g", "_range"], "left_semi").groupBy("_g", "_range", "_v").agg(F.count("*").alias("_same"))
+    upto = F.sum("_same").over(Window.partitionBy("_g", "_range").orderBy("_v"))
+    found = inside.withColumn("_upto", upto).join(wanted, ["_g", "_range"]).where(
+        (F.col("place") - F.col("_before") < F.col("_upto")) & (F.col("place") - F.col("_before") >= F.col("_upto") - F.col("_same")))
+    # The lower and upper neighbour of each place, weighed by how near they are.
+    low, high, part = F.min("_v"), F.max("_v"), F.max(F.col("at") - F.floor("at"))
+    each = found.groupBy("_g", "i").agg((low + (high - low) * part).alias("q"))
+    quantiles = each.groupBy("_g").agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "q"))), lambda e: e["q"]).alias("quantis"))
+    return quantiles.select(*(F.col("_g")[c].alias(c) for c in by), "quantis")
+
+
+def quantiles_of(df: DataFrame, value: str, probs: list[float]) -> list[float | None]:
+    """Exact quantiles of a whole column; all NULL where it has no values."""
+    found = exact_quantiles(df, value, probs).first()
+    return found["quantis"] if found else [None] * len(probs)
+
+
 def describe(df: DataFrame, col: str, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of one column.
 
@@ -60,20 +104,17 @@ def describe(df: DataFrame, col: str, approx: bool = False, accuracy: int = 1000
     approximate form uses a bounded-error summary with relative rank error
     1/accuracy.
     """
-    x = F.col(col).cast("double")
+    probs = [0.25, 0.5, 0.75]
+    values = df.select(F.col(col).cast("double").alias("x"))
     if approx:
-        qs = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
+        quartiles = F.percentile_approx("x", probs, accuracy).alias("_q")
     else:
-        qs = F.percentile(x, [0.25, 0.5, 0.75])
-    agg = df.agg(
-        F.count(x).alias("contagem"), F.avg(x).alias("media"), F.stddev_samp(x).alias("desvio"),
-        F.min(x).alias("minimo"), qs.alias("_q"), F.max(x).alias("maximo"),
-    )
-    return agg.select(
-        "contagem", "media", "desvio", "minimo",
-        F.col("_q")[0].cast("double").alias("q25"), F.col("_q")[1].cast("double").alias("q50"),
-        F.col("_q")[2].cast("double").alias("q75"), "maximo",
-    )
+        values = values.checkpoint()  # read several times
+        quartiles = F.array(*(F.lit(q).cast("double") for q in quantiles_of(values, "x", probs))).alias("_q")
+    agg = values.agg(F.count("x").alias("contagem"), F.avg("x").alias("media"), F.stddev_samp("x").alias("desvio"), F.min("x").alias("minimo"),
+                     F.max("x").alias("maximo"), *([quartiles] if approx else []))
+    agg = agg if approx else agg.select("*", quartiles)
+    return agg.select("contagem", "media", "desvio", "minimo", *(F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(("q25", "q50", "q75"))), "maximo")
 
 
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -88,16 +129,16 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.agg(n.alias("n"), slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
 
 
-def average_ranks(long: DataFrame, by: list[str], value: str, n_buckets: int = 128) -> DataFrame:
+def average_ranks(long: DataFrame, by: list[str], value: str, weight: str, n_buckets: int = 128) -> DataFrame:
     """Average rank (1-based, ties share the mean of their ranks) of every
-    distinct ``value`` within each ``by`` group.
+    distinct ``value`` within each ``by`` group; a row counts ``weight`` times.
 
     Values are counted first; approximate quantiles split each group into
     range buckets (a bounded table, broadcast); bucket totals give offsets
     and a window inside each bucket gives running counts. No group is
     sorted whole on one task.
     """
-    counts = long.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = long.groupBy(*by, value).agg(F.sum(weight).alias("_n"))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     splits = long.groupBy(*by).agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000).alias("_splits"))
     bucketed = counts.join(F.broadcast(splits), by, "inner").withColumn(
@@ -130,20 +171,24 @@ def spearman(df: DataFrame, target: str, cols: list[str]) -> DataFrame:
         for c in cols
     ])).alias("s")
     long = df.select(pairs).select("s.*").filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    # The pairs feed several branches (counts, bucket splits, the final
-    # join); storing them once keeps the upstream panel from being rebuilt
-    # per branch and cuts the lineage a lost executor would replay.
-    long = long.checkpoint()
-    sides = long.select("coluna", F.explode(F.array(
+    # Equal pairs count as one row from here on: most weeks have no cases and no
+    # rain, and a join on single rows would send all of those to one task. The
+    # pairs are stored, as several branches read them.
+    long = long.groupBy("coluna", "_x", "_y").agg(F.count("*").alias("_w")).checkpoint()
+    sides = long.select("coluna", "_w", F.explode(F.array(
         F.struct(F.lit("x").alias("_side"), F.col("_x").alias("_v")),
         F.struct(F.lit("y").alias("_side"), F.col("_y").alias("_v")),
-    )).alias("t")).select("coluna", "t.*")
-    ranks = average_ranks(sides, ["coluna", "_side"], "_v")
+    )).alias("t")).select("coluna", "_w", "t.*")
+    ranks = average_ranks(sides, ["coluna", "_side"], "_v", "_w")
     rx = ranks.filter(F.col("_side") == "x").select("coluna", F.col("_v").alias("_x"), F.col("_rank").alias("_rx"))
     ry = ranks.filter(F.col("_side") == "y").select("coluna", F.col("_v").alias("_y"), F.col("_rank").alias("_ry"))
-    ranked = long.join(rx, ["coluna", "_x"]).join(ry, ["coluna", "_y"])
-    n = F.count(F.lit(1))
-    res = ranked.groupBy("coluna").agg(n.alias("pares"), F.when(n >= 2, pearson("_rx", "_ry")).alias("rho"))
+    totals = long.groupBy("coluna").agg(F.sum("_w").alias("pares"))
+    # Ranks of n pairs have the mean (n + 1) / 2 on either side.
+    x, y = (F.col(c) - (F.col("pares") + 1) / 2 for c in ("_rx", "_ry"))
+    sums = long.join(rx, ["coluna", "_x"]).join(ry, ["coluna", "_y"]).join(totals, "coluna").groupBy("coluna", "pares").agg(
+        *(F.sum(F.col("_w") * product).alias(name) for name, product in (("xy", x * y), ("xx", x * x), ("yy", y * y))))
+    rho = safe_div(F.col("xy"), F.sqrt(F.col("xx") * F.col("yy")))
+    res = sums.select("coluna", "pares", F.when(F.col("pares") >= 2, rho).alias("rho"))
     present = df.sparkSession.createDataFrame([(c,) for c in cols], "coluna string")
     return present.join(res, "coluna", "left").select(
         "coluna", F.coalesce("pares", F.lit(0)).cast("bigint").alias("pares"), "rho"
@@ -173,10 +218,11 @@ def quantile_bin_means(df: DataFrame, col: str, q: int, labels: list[str], measu
     return as literals, so tagging rows needs no join at all.
     """
     probs = [i / q for i in range(q + 1)]
-    edges = df.agg(F.percentile(F.col(col).cast("double"), probs).alias("_e")).first()["_e"]
+    df = df.checkpoint()  # read twice
+    edges = quantiles_of(df, col, probs)
     spark = df.sparkSession
     bins = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "faixa string, _i int")
-    if edges is None or len(set(edges)) != len(edges):
+    if None in edges or len(set(edges)) != len(edges):
         return bins.filter(F.lit(False)).select("faixa", F.lit(None).cast("double").alias("incidencia_media"))
     x = F.col(col)
     band = F.lit(None).cast("int")
@@ -188,13 +234,3 @@ def quantile_bin_means(df: DataFrame, col: str, q: int, labels: list[str], measu
         F.avg(measure).alias("incidencia_media"))
     out = bins.join(got, F.col("_i") == F.col("_bin"), "left")
     return out.orderBy("_i").select("faixa", "incidencia_media")
-
-
-def trend_slope(series: DataFrame, order: list[str], value: str) -> DataFrame:
-    """Least-squares slope of ``value`` against position 0..n-1 in ``order``.
-
-    Runs on a period series (bounded by the time axis), so one ordered
-    window without partitioning is acceptable here.
-    """
-    pos = F.row_number().over(Window.orderBy(*order)) - 1
-    return series.withColumn("_pos", pos)

@@ -38,17 +38,3 @@ def forward_fill(df: DataFrame, cols: list[str], by: list[str], order: list[Colu
     if fill is not None:
         out = out.fillna(fill, subset=cols)
     return out
-
-
-def impute(df: DataFrame, col: str, strategy: str = "median", zero_is_missing: bool = True,
-           fit_on: DataFrame | None = None) -> DataFrame:
-    """Fill missing values of ``col`` (NULL, and 0 when ``zero_is_missing``)
-    with the median or mean of ``fit_on`` (default ``df``). The statistic is
-    one aggregate row, so it returns as a literal."""
-    src = fit_on if fit_on is not None else df
-    x = F.col(col)
-    known = src.filter(x.isNotNull() & ((x != 0) if zero_is_missing else F.lit(True)))
-    stat = F.median(col) if strategy == "median" else F.avg(col)
-    value = known.agg(stat.alias("v")).first()["v"]
-    missing = x.isNull() | (x == 0) if zero_is_missing else x.isNull()
-    return df.withColumn(col, F.when(missing, F.lit(value)).otherwise(x))
