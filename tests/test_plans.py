@@ -2,7 +2,7 @@
 
 import re
 
-from vigia.plans import jobs
+from vigia.plans import gold, jobs
 from vigia.plans import pipeline as P
 
 
@@ -29,3 +29,10 @@ def test_panel_scans_read_only_needed_columns(spark, sf001, capsys):
     # weather measures the panel never uses stay unread
     for unused in ("radiacao_global_kj_m2", "vento_rajada_maxima_m_s", "pressao_atmosferica_estacao_mb"):
         assert not any(unused in s for s in schemas), unused
+
+
+def test_the_landing_is_read_twice(spark, sf001, capsys):
+    """Once for the newest versions and once for their lines, filtered by disease before they meet."""
+    for job in (P.silver_cases, P.weekly_panel, gold.check_cases):
+        scans = re.findall(r"Location: .*case_reports\.parquet.*\n(?:PushedFilters.*\n)?ReadSchema: (.*)", _plan(job(spark, sf001), capsys))
+        assert len(scans) == 2, job

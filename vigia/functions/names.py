@@ -47,17 +47,18 @@ def _nfkd_tables() -> tuple[str, str, dict[str, str]]:
 _NFKD_SRC, _NFKD_DST, _NFKD_MULTI = _nfkd_tables()
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+def strip(c: Column) -> Column:
+    """Without white space of any kind around it; ``trim`` removes spaces only."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def normalize_header(c: Column | str, style: str) -> Column:
     """Column expression for one header style."""
     x = F.col(c) if isinstance(c, str) else c
     if style == "punct":
-        return F.lower(F.regexp_replace(_strip(x), r"[^0-9a-zA-Z_]", "_"))
+        return F.lower(F.regexp_replace(strip(x), r"[^0-9a-zA-Z_]", "_"))
     if style == "accents":
-        s = F.lower(_strip(x))
+        s = F.lower(strip(x))
         s = F.translate(s, " /", "__")
         return F.translate(s, ACCENT_FROM + ACCENT_DROP, ACCENT_TO)
     if style == "ascii":
@@ -66,7 +67,7 @@ def normalize_header(c: Column | str, style: str) -> Column:
             s = F.replace(s, F.lit(ch), F.lit(rep))
         s = F.regexp_replace(F.translate(s, _NFKD_SRC, _NFKD_DST), r"[^\x00-\x7F]", "")
         s = F.translate(s, " ./-(),", "____")
-        s = _strip(F.lower(s))
+        s = strip(F.lower(s))
         return F.regexp_replace(s, "_{2,}", "_")
     raise ValueError(f"unknown style {style!r}")
 

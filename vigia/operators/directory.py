@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigia.functions.names import strip
 from vigia.functions.places import _FOLD_DST, _FOLD_SRC
 
 
@@ -18,8 +19,8 @@ def clean_directory(raw: DataFrame, code_col: str = "codigo_municipio_completo",
     'Município <code>'. Conflicting names resolve to the smallest in binary
     order, which makes the result independent of row order.
     """
-    code = F.regexp_replace(F.trim(F.col(code_col)), r"\.0$", "")
-    name = F.trim(F.col(name_col))
+    code = F.regexp_replace(strip(F.col(code_col)), r"\.0$", "")
+    name = strip(F.col(name_col))
     rows = raw.select(code.alias("code"), name.alias("name")).filter(F.col("code").rlike(r"^[0-9]{7}$"))
     rows = rows.select(
         F.col("code").cast("bigint").alias("geocode"),

@@ -200,21 +200,21 @@ def hybrid_panel(weekly: DataFrame, annual: DataFrame) -> DataFrame:
     return weekly.join(a, cond, "left").select(*weekly.columns, *HYBRID_COLUMNS)
 
 
-def place_snapshot(panel: DataFrame, silver_sanitation: DataFrame, state_names: DataFrame,
+def place_snapshot(cases: DataFrame, silver_sanitation: DataFrame, state_names: DataFrame,
                    load_time=None) -> DataFrame:
     """Each place's latest week, its year-to-date totals, and its most recent
     sanitation indicators with a sewage-coverage band.
 
+    ``cases`` holds silver case rows; the last one in the order of the weekly
+    panel is the latest, also where two rows share a week.
     ``max_by`` with a struct key runs as a partial aggregate, so picking the
     latest row never sorts a place's whole history on one task.
     """
-    first = [c for c in CASE_ORDER if c in panel.columns]
-    order = F.struct(*first, *[c for c in panel.columns if c not in first])
-    last = panel.groupBy("geocode").agg(F.max_by(F.struct(
+    last = cases.groupBy("geocode").agg(F.max_by(F.struct(
         "uf", "nome_municipio", "data_inicio_semana", "semana_epidemiologica", "ano_epidemiologico",
-        "casos_notificados", "nivel_alerta", "populacao", "incidencia_100k"), order).alias("r"))
+        "casos_notificados", "nivel_alerta", "populacao", "incidencia_100k"), F.struct(*CASE_ORDER)).alias("r"))
     last = last.select("geocode", "r.*")
-    ytd = panel.groupBy("geocode", F.col("ano_epidemiologico").alias("_ano")).agg(
+    ytd = cases.groupBy("geocode", F.col("ano_epidemiologico").alias("_ano")).agg(
         F.sum("casos_notificados").cast("bigint").alias("casos_ytd"),
         F.avg("incidencia_100k").alias("incidencia_media_ytd"),
         F.max("nivel_alerta").alias("nivel_alerta_max_ytd"),

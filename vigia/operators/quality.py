@@ -54,15 +54,18 @@ def check_cases(silver: DataFrame) -> DataFrame:
          (F.year("data_inicio_semana") != c("ano_epidemiologico"))
          & (F.year("data_inicio_semana") != c("ano_epidemiologico") - 1)),
     ]
-    base = rule_report(silver, rules)
-    dup_pairs = silver.filter(c("data_inicio_semana").isNotNull()).groupBy("geocode", "data_inicio_semana").count() \
-        .filter("count > 1").agg(F.count(F.lit(1)).alias("failures"))
-    dups = dup_pairs.select(F.lit("No duplicates (geocode,date)").alias("rule"), F.col("failures").cast("bigint"),
-                            (F.col("failures") == 0).alias("passed"))
-    year_rule = rule_report(silver, [("Year Partition Logic",
-                                      c("ano_epidemiologico").isNull() | (c("ano_epidemiologico") < 2000)
-                                      | (c("ano_epidemiologico") > 2100))])
-    return base.unionByName(dups).unionByName(year_rule)
+    dated = ("No duplicates (geocode,date)", c("data_inicio_semana").isNotNull() & (c("_rows") > 1))
+    year = ("Year Partition Logic", c("ano_epidemiologico").isNull() | (c("ano_epidemiologico") < 2000) | (c("ano_epidemiologico") > 2100))
+    by_row = [(name, condition) for name, condition in [*rules, year] if condition is not None]
+    # Counted per place and date first, so that repeated dates show in the same pass over the table.
+    groups = silver.groupBy("geocode", "data_inicio_semana").agg(
+        F.count("*").alias("_rows"), *(F.count_if(_no(condition)).alias(f"_f{i}") for i, (_, condition) in enumerate(by_row)))
+    totals = groups.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"), F.count_if(dated[1]).alias("_repeated"),
+                        *(F.coalesce(F.sum(f"_f{i}"), F.lit(0)).alias(f"_f{i}") for i in range(len(by_row))))
+    failures = {name: c(f"_f{i}") for i, (name, _) in enumerate(by_row)}
+    failures |= {rules[0][0]: (c("_rows") == 0).cast("bigint"), dated[0]: c("_repeated")}
+    report = F.array(*(F.struct(F.lit(name).alias("rule"), failures[name].alias("failures")) for name, _ in [*rules, dated, year]))
+    return totals.select(F.explode(report).alias("x")).select("x.*").withColumn("passed", c("failures") == 0)
 
 
 def check_weather(silver: DataFrame) -> DataFrame:

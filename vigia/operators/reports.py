@@ -208,6 +208,10 @@ def state_climate(panel: DataFrame) -> DataFrame:
 
 
 def filter_domains(panel: DataFrame) -> DataFrame:
+    # Everything offered follows from one row per place and year.
+    panel = panel.groupBy("ano_epidemiologico", "uf", "geocode").agg(
+        F.min("casos_notificados").alias("_cases_lo"), F.max("casos_notificados").alias("_cases_hi"),
+        F.min("inmet_temp_media").alias("_temp_lo"), F.max("inmet_temp_media").alias("_temp_hi")).checkpoint()
     empty = F.lit(None).cast("string")
     nod = F.lit(None).cast("double")
     years = panel.select(F.col("ano_epidemiologico").cast("string").alias("value")).filter("value IS NOT NULL").distinct()
@@ -218,8 +222,8 @@ def filter_domains(panel: DataFrame) -> DataFrame:
         F.min("uf").alias("parent"))
     places = places.select(F.lit("municipio").alias("facet"), "value", "parent", nod.alias("lo"), nod.alias("hi"))
     ranges = panel.agg(
-        F.min("casos_notificados").cast("double").alias("clo"), F.max("casos_notificados").cast("double").alias("chi"),
-        F.min("inmet_temp_media").alias("tlo"), F.max("inmet_temp_media").alias("thi"),
+        F.min("_cases_lo").cast("double").alias("clo"), F.max("_cases_hi").cast("double").alias("chi"),
+        F.min("_temp_lo").alias("tlo"), F.max("_temp_hi").alias("thi"),
     ).select(F.explode(F.array(
         F.struct(F.lit("casos").alias("facet"), empty.alias("value"), empty.alias("parent"),
                  F.col("clo").alias("lo"), F.col("chi").alias("hi")),

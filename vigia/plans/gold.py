@@ -85,8 +85,7 @@ def build_hybrid_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_place_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return panel_ops.place_snapshot(P.weekly_panel(spark, root), P.silver_sanitation(spark, root),
-                                    P.state_names(spark, root))
+    return panel_ops.place_snapshot(P.silver_cases(spark, root), P.silver_sanitation(spark, root), P.state_names(spark, root))
 
 
 def forward_fill_sanitation(spark: SparkSession, root: str, columns: list[str] = FILL_COLUMNS) -> DataFrame:

@@ -40,21 +40,12 @@ def current_case_lines(reports: DataFrame) -> DataFrame:
     return current.dropDuplicates([*VERSION_KEY, "line_no"])
 
 
-def case_file_facts(lines: DataFrame) -> DataFrame:
-    """Facts in each case file's path, parsed once per distinct file:
-    disease and year folders and the geocode naming the file."""
-    files = lines.select("file_path").distinct()
-    return files.select(
-        "file_path",
-        folder_value("file_path", "disease").alias("_disease"),
-        folder_year("file_path").alias("_year"),
-        file_number("file_path").alias("_file_geocode"),
-    )
-
-
 def dengue_lines(current: DataFrame) -> DataFrame:
-    """Lines of dengue files only, with the path facts ``_year`` and
-    ``_file_geocode``. The facts table has one row per file; the planner
-    broadcasts it when its measured size allows."""
-    facts = case_file_facts(current).filter(F.col("_disease") == "dengue").drop("_disease")
-    return current.join(facts, "file_path", "inner")
+    """Lines of dengue files only, with the year and the geocode that their path
+    names as ``_year`` and ``_file_geocode``.
+
+    All of it comes from ``file_path``, by which versions are merged, so filters
+    on disease and year apply before the merge, in each scan of the landing.
+    """
+    dengue = current.filter(folder_value("file_path", "disease") == "dengue")
+    return dengue.withColumns({"_year": folder_year("file_path"), "_file_geocode": file_number("file_path")})
