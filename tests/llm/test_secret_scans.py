@@ -39,3 +39,17 @@ def test_only_new_contents_and_rules_are_scanned(spark, tmp_path):
     changed = (*RULES[:4], replace(RULES[4], version=2))
     scan_history(docs, ledger, changed)
     assert spark.read.parquet(ledger).where("rules = array('key_block@2')").count() == size
+
+
+def test_findings_of_former_rules_are_not_returned(spark, tmp_path):
+    """Made-up key; the rule is narrowed, then widened again."""
+    ledger = str(tmp_path / "ledger")
+    docs = spark.createDataFrame([(1, "-----BEGIN RSA PRIVATE KEY----- token=12345678"), (2, "x" * 300_000)], "doc_id long, text string").selectExpr("*", "'x' as address", "1 as spans")
+
+    def kinds(*rules):
+        return {r.doc_id: [s.kind for s in r.spans] for r in scan_history(docs, ledger, rules).collect()}
+
+    assert kinds(*RULES) == {1: ["key_block", "assign"], 2: []}
+    assert kinds(*RULES[:4], replace(RULES[4], version=2, pattern="-----BEGIN EC PRIVATE KEY-----")) == {1: ["assign"], 2: []}
+    assert kinds(*RULES[:4], replace(RULES[4], version=3)) == {1: ["key_block", "assign"], 2: []}
+    assert scan_history(docs.limit(0), ledger).count() == 0

@@ -24,6 +24,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert archived_payloads(pages.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_pages_that_repeat_an_id_keep_their_payloads(spark, tmp_path):
+    rows = [(7, "u://h", "a" * 2000), (7, "u://h", "b" * 3000), (3, "u://h", "a" * 2000), (7, "u://h", "b" * 3000)]
+    got = sorted(tuple(r) for r in archived_payloads(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path)).collect())
+    digest = {n: hashlib.sha1(c * n).hexdigest() for n, c in ((2000, b"a"), (3000, b"b"))}
+    assert len(got) == 4 and all(r[2] == digest[r[1]] for r in got)
+    assert [r[0:2] + r[3:] for r in got if r[0] == 3] == [(3, 2000, "revisit", 7)]
+
+
 def test_long_payloads_come_in_chunks(spark, tmp_path):
     page = spark.createDataFrame([(1, "u://h", "ab" * CHUNK_BYTES)], "page_id long, url string, html string")
     chunks = read_archives(write_archives(page, str(tmp_path))).orderBy("chunk").collect()

@@ -41,7 +41,7 @@ RULES = (
     Rule("key_block", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 
-LEDGER = "address string, rules array<string>, spans array<struct<start: long, rank: int, stop: long, kind: string>>"
+LEDGER = "address string, rules array<string>, spans array<struct<start: long, stop: long, rule: string>>"
 
 
 def _matches(rule: Rule, rank: int) -> Column:
@@ -60,9 +60,9 @@ def _secrets(scanned: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     stop = F.expr("sum(part.gaps + char_length(part.found)) over (partition by address, rank order by place)")
     value = F.coalesce(*(F.when(F.col("rank") == i, F.regexp_extract("part.found", r.pattern, r.group)) for i, r in enumerate(rules)))
     least = F.element_at(F.array(*(F.lit(r.least) for r in rules)), F.col("rank") + 1)
-    kind = F.element_at(F.array(*(F.lit(r.kind) for r in rules)), F.col("rank") + 1)
-    return (each.select("address", "rank", kind.alias("kind"), stop.alias("stop"), length.alias("length"), (F.char_length(value) >= least).alias("secret"))
-            .where("secret").select("address", F.struct((F.col("stop") - F.col("length")).alias("start"), "rank", "stop", "kind").alias("span")))
+    rule = F.element_at(F.array(*(F.lit(r.name) for r in rules)), F.col("rank") + 1)
+    return (each.select("address", rule.alias("rule"), stop.alias("stop"), length.alias("length"), (F.char_length(value) >= least).alias("secret"))
+            .where("secret").select("address", F.struct((F.col("stop") - F.col("length")).alias("start"), "stop", "rule").alias("span")))
 
 
 def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> None:
@@ -82,7 +82,7 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     contents = contents.select("address", "text", missing.alias("missing")).where(F.size("missing") > 0)
     hits = F.filter(F.array(*(_matches(r, i) for i, r in enumerate(rules))), lambda hit: hit.isNotNull())
     scanned = contents.select("address", "missing", hits.alias("hits")).checkpoint()
-    none = F.lit(None).cast("struct<start: long, rank: int, stop: long, kind: string>")
+    none = F.lit(None).cast("struct<start: long, stop: long, rule: string>")
     found = _secrets(scanned, rules).select("address", F.lit(None).cast("array<string>").alias("missing"), "span")
     (scanned.select("address", "missing", none.alias("span")).union(found).groupBy("address")
      .agg(F.first("missing", ignorenulls=True).alias("rules"), F.array_sort(F.collect_list("span")).alias("spans"))
@@ -92,17 +92,22 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
 def scan_history(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Secrets of all `versions` (`doc_id, text`; NULL text is empty) by the current rules.
 
-    Returns one row per input row, `doc_id` and `spans`: start, rule, stop and
-    kind, ordered by start and then rule. Rows with equal texts have equal spans.
+    Returns one row per input row, `doc_id` and `spans`: start, rank (the place of
+    the rule in `rules`), stop and kind, ordered by start and then rank. What
+    former versions of a rule have found stays in the ledger only. Rows with
+    equal texts have equal spans.
     """
     text = F.coalesce("text", F.lit(""))
     addressed = versions.select("doc_id", F.sha2(text, 256).alias("address"), text.alias("text"))
     update_ledger(addressed.select("address", "text"), ledger, rules)
-    kinds = [r.kind for r in rules]
-    entries = (versions.sparkSession.read.schema(LEDGER).parquet(ledger).where(F.arrays_overlap("rules", F.array(*(F.lit(r.name) for r in rules))))
-               .where(F.size("spans") > 0).groupBy("address").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans")))
+    names = F.array(*(F.lit(r.name) for r in rules))
+    current = F.filter(F.flatten(F.collect_list("spans")), lambda s: F.array_contains(names, s["rule"]))
+    spans = F.array_sort(F.transform(current, lambda s: F.struct(
+        s["start"].alias("start"), (F.array_position(names, s["rule"]) - 1).cast("int").alias("rank"), s["stop"].alias("stop"), F.substring_index(s["rule"], "@", 1).alias("kind"))))
+    entries = (versions.sparkSession.read.schema(LEDGER).parquet(ledger).where(F.arrays_overlap("rules", names)).where(F.size("spans") > 0)
+               .groupBy("address").agg(spans.alias("spans")))
     found = addressed.select("doc_id", "address").join(entries, "address", "left")
-    return found.select("doc_id", F.coalesce(F.filter("spans", lambda s: s["kind"].isin(kinds)), F.array()).alias("spans"))
+    return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def _written(spans: Column) -> Column:

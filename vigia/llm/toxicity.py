@@ -103,7 +103,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = 10_000, max_unlabel
     """Fit a model on `docs` (`doc_id, text`) and `labels` (`doc_id, toxic`).
 
     At most `max_toxic` confirmed examples and `max_unlabelled` other documents
-    are used, those with the smallest hash of their id. The class prior is the
+    are used, those with the smallest hash of their id, and at most `max_features`
+    of the features that tell toxic texts, the clearest ones. The class prior is the
     toxic share of all labelled rows. Without confirmed examples every score is 0.
     """
     spark = docs.sparkSession

@@ -194,10 +194,12 @@ def archived_payloads(pages: DataFrame, folder: str) -> DataFrame:
     payload_bytes, payload_digest` (hex SHA-1; both of the full payload, which
     a revisit has from the record it refers to), `record_type, refers_to`."""
     whole = read_archives(write_archives(pages, folder)).where("last").select(
-        "page_id", "record_type", "refers_to", "bytes_so_far", "sha1_so_far").checkpoint()
-    revisits = whole.where("record_type = 'revisit'").select("page_id", "refers_to")
-    holders = whole.join(revisits.select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi").where("record_type = 'response'")
-    holders = holders.groupBy(F.col("page_id").alias("refers_to")).agg(F.max("bytes_so_far").alias("bytes_so_far"), F.max("sha1_so_far").alias("sha1_so_far"))
+        "page_id", "record_type", "refers_to", "declared_sha1", "bytes_so_far", "sha1_so_far").checkpoint()
+    revisits = whole.where("record_type = 'revisit'").select("page_id", "refers_to", F.col("declared_sha1").alias("sha1_so_far"))
+    # By digest too, as pages that repeat an id can have different payloads.
+    held = revisits.select(F.col("refers_to").alias("page_id"), "sha1_so_far").distinct()
+    holders = (whole.where("record_type = 'response'").join(held, ["page_id", "sha1_so_far"], "left_semi")
+               .groupBy(F.col("page_id").alias("refers_to"), "sha1_so_far").agg(F.max("bytes_so_far").alias("bytes_so_far")))
     result = ["page_id", F.col("bytes_so_far").alias("payload_bytes"), F.col("sha1_so_far").alias("payload_digest"), "record_type", "refers_to"]
     return whole.where("record_type = 'response'").select(*result).union(
-        revisits.join(holders, "refers_to").withColumn("record_type", F.lit("revisit")).select(*result))
+        revisits.join(holders, ["refers_to", "sha1_so_far"]).withColumn("record_type", F.lit("revisit")).select(*result))
