@@ -1,7 +1,7 @@
 """Writers for silver and gold tables.
 
-Partitioned writes first cluster rows by the partition keys so each task
-writes few files; replacing a landing uses dynamic partition overwrite so
+Partitioned writes first gather rows by the partition keys so each task
+writes few files, with the size of the data setting the number of tasks; replacing a landing uses dynamic partition overwrite so
 only the partitions with newer data are replaced.
 """
 
@@ -11,24 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, keys: list[str] | None = None, sort: list[str] | None = None,
-                      mode: str = "overwrite", spread: int = 8) -> None:
-    """Snappy Parquet, optionally hive-partitioned and sorted within files.
+def gathered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with equal ``keys`` side by side, in as many tasks as their size asks for:
+    Spark splits a key with much data and joins those with little."""
+    return df.hint("rebalance", *[F.col(f"`{k}`") for k in keys]) if keys else df
 
-    Rows are clustered by the partition keys plus a hash bucket of the
-    rows (``spread`` buckets), so a large partition value (one state with a
-    third of the rows) is written by several tasks, never by one, while each
-    task still writes few files. The bucket is a hash of the row, so a
-    retried task receives the same rows.
-    """
-    out = df
-    if keys:
-        atomic = [f.name for f in df.schema.fields
-                  if f.dataType.typeName() not in ("map", "array", "struct", "binary")]
-        bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in (sort or atomic)]), F.lit(spread))
-        out = out.repartition(*[F.col(k) for k in keys], bucket)
+
+def write_partitioned(df: DataFrame, path: str, keys: list[str] | None = None, sort: list[str] | None = None, mode: str = "overwrite") -> None:
+    """Snappy Parquet, optionally hive-partitioned and sorted within files."""
+    out = gathered(df, keys or [])
     if sort:
-        out = out.sortWithinPartitions(*sort)
+        # With the partition columns first, Spark need not sort again to write them.
+        out = out.sortWithinPartitions(*(keys or []), *sort)
     writer = out.write.mode(mode).option("compression", "snappy")
     if keys:
         writer = writer.partitionBy(*keys)
@@ -67,11 +61,9 @@ def publish_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
                   cluster_by: list[str] | None = None, path: str | None = None) -> None:
     """Replace a warehouse table: partitioned, rows clustered by the given
     columns within each file."""
-    out = df
-    if partition_by:
-        out = out.repartition(*[F.col(k) for k in partition_by])
+    out = gathered(df, partition_by or [])
     if cluster_by:
-        out = out.sortWithinPartitions(*cluster_by)
+        out = out.sortWithinPartitions(*(partition_by or []), *cluster_by)
     w = out.write.mode("overwrite").format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
