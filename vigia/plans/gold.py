@@ -1,5 +1,9 @@
-"""Silver and gold tables, quality checks and diagnostics as plans over a
-folder of landed tables."""
+"""Silver and gold tables, quality checks and diagnostics as jobs over a
+folder of landed tables.
+
+The ``build_*`` jobs write their table under the shared checkpoint folder and
+return it from there; ``vigia.plans.pipeline`` has the same tables as lazy plans.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +22,7 @@ from vigia.operators.directory import detect_key_columns as detect_columns
 from vigia.operators.windows import forward_fill
 from vigia.plans import pipeline as P
 from vigia.session import shared_dir
+from vigia.sinks.writers import stored
 from vigia.sources.landing import dengue_lines
 from vigia.sources.tables import read_table
 
@@ -25,6 +30,9 @@ FILL_COLUMNS = ["agua_cobertura_total_pct", "esgoto_cobertura_total_pct", "agua_
                 "densidade_domiciliada"]
 
 
+WEEK_ORDER = ["geocode", "ano_epidemiologico", "semana_epidemiologica"]
+
+
 def merge_case_refresh(spark: SparkSession, root: str) -> DataFrame:
     return P.current_cases(spark, root)
 
@@ -34,11 +42,11 @@ def clean_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_silver_cases(spark: SparkSession, root: str) -> DataFrame:
-    return P.silver_cases(spark, root)
+    return stored(P.silver_cases(spark, root), shared_dir(spark, "silver-cases"), ["uf", "ano_epidemiologico"])
 
 
 def build_silver_weather(spark: SparkSession, root: str) -> DataFrame:
-    return P.silver_weather(spark, root)
+    return stored(P.silver_weather(spark, root), shared_dir(spark, "silver-weather"), ["uf", "ano"])
 
 
 def build_station_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +54,7 @@ def build_station_registry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_station_map(spark: SparkSession, root: str, match_state: bool = True) -> DataFrame:
-    return P.station_map(spark, root, match_state)
+    return stored(P.station_map(spark, root, match_state), shared_dir(spark, "station-map"))
 
 
 def unmapped_stations(spark: SparkSession, root: str, match_state: bool = True) -> DataFrame:
@@ -58,30 +66,30 @@ def station_readings_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_weekly_panel(spark: SparkSession, root: str) -> DataFrame:
-    return P.weekly_panel(spark, root)
+    return stored(P.weekly_panel(spark, root), shared_dir(spark, "weekly-panel"), ["uf"], WEEK_ORDER)
 
 
 def build_weekly_panel_legacy(spark: SparkSession, root: str) -> DataFrame:
-    return P.weekly_panel(spark, root, calendar="legacy")
+    return stored(P.weekly_panel(spark, root, calendar="legacy"), shared_dir(spark, "weekly-panel-legacy"), ["uf"], WEEK_ORDER)
 
 
 def build_warehouse_obt(spark: SparkSession, root: str) -> DataFrame:
     cases = warehouse_cases(P.current_cases(spark, root), P.places(spark, root), P.state_names(spark, root))
     readings = weather_ops.hourly_extremes(read_table(spark, root, "weather_readings"))
     climate = panel_ops.weekly_climate(readings, P.station_map(spark, root), extremes=True)
-    return panel_ops.warehouse_panel(cases, climate)
+    return stored(panel_ops.warehouse_panel(cases, climate), shared_dir(spark, "warehouse-panel"), ["uf"], WEEK_ORDER)
 
 
 def build_annual_panel(spark: SparkSession, root: str) -> DataFrame:
-    return P.annual_panel(spark, root)
+    return stored(P.annual_panel(spark, root), shared_dir(spark, "annual-panel"))
 
 
 def build_annual_panel_full(spark: SparkSession, root: str) -> DataFrame:
-    return P.annual_panel_full(spark, root)
+    return stored(P.annual_panel_full(spark, root), shared_dir(spark, "annual-panel-full"))
 
 
 def build_hybrid_panel(spark: SparkSession, root: str) -> DataFrame:
-    return P.hybrid_panel(spark, root)
+    return stored(P.hybrid_panel(spark, root), shared_dir(spark, "hybrid-panel"), ["uf"], WEEK_ORDER)
 
 
 def build_place_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -96,11 +104,11 @@ def forward_fill_sanitation(spark: SparkSession, root: str, columns: list[str] =
 
 
 def build_silver_sanitation(spark: SparkSession, root: str) -> DataFrame:
-    return P.silver_sanitation(spark, root)
+    return stored(P.silver_sanitation(spark, root), shared_dir(spark, "silver-sanitation"))
 
 
 def build_silver_census(spark: SparkSession, root: str) -> DataFrame:
-    return P.silver_census(spark, root)
+    return stored(P.silver_census(spark, root), shared_dir(spark, "silver-census"))
 
 
 def sanitation_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +131,7 @@ def check_weather(spark: SparkSession, root: str, strict: bool = False) -> DataF
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     from vigia.operators.ml import feature_table
 
-    return feature_table(P.weekly_panel(spark, root))
+    return stored(feature_table(P.weekly_panel(spark, root)), shared_dir(spark, "feature-table"))
 
 
 def list_failed_rows(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:

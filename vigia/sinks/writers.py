@@ -29,6 +29,12 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str] | None = None, s
     writer.parquet(path)
 
 
+def stored(df: DataFrame, path: str, keys: list[str] | None = None, sort: list[str] | None = None) -> DataFrame:
+    """Write a table and return it as it is read back, so that what follows starts from storage."""
+    write_partitioned(df, path, keys, sort)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_single(df: DataFrame, path: str, sort: list[str] | None = None) -> None:
     """A small table as one Parquet file (dimension-sized outputs only)."""
     out = df.coalesce(1)
