@@ -17,6 +17,7 @@ from vigia.operators.quality import check_cases, check_weather, enforce
 from vigia.plans import pipeline as P
 from vigia.plans.ingest import file_manifest
 from vigia.session import shared_dir
+from vigia.sinks.serving import load_files
 from vigia.sinks.writers import write_partitioned, write_single
 from vigia.sources.tables import read_table
 
@@ -66,12 +67,22 @@ LAYOUT = {
 SINGLE_FILE = {"station_map"}
 
 
-def daily_transform_run(spark: SparkSession, root: str, out: str | None = None, strict: bool = False) -> DataFrame:
+QUALITY = {"silver_cases": check_cases, "silver_weather": check_weather}
+
+
+def daily_transform_run(spark: SparkSession, root: str, out: str | None = None, strict: bool = False, serving: str | None = None) -> DataFrame:
     """Run silver, gold and load stages in dependency order; report the row
-    count of every table written. A failed stage stops its dependants and
-    is reported with a NULL count."""
+    count of every table written.
+
+    A failed stage stops its dependants and is reported with a NULL count; with
+    ``strict`` it, or a broken quality rule, stops the run. The folder of the run
+    also holds the quality reports, the text of each error and what the ledger
+    decides for every listed file. New and changed CSV files are loaded into the
+    serving tables under ``serving`` (by default in the folder of the run).
+    """
     out = out or shared_dir(spark, "daily_run")
     counts: dict[str, int | None] = {}
+    errors: list[tuple[str, str]] = []
     for name in STAGES:
         if any(counts.get(d) is None for d in DEPENDS.get(name, [])):
             counts[name] = None
@@ -83,19 +94,20 @@ def daily_transform_run(spark: SparkSession, root: str, out: str | None = None,
                 write_single(df, f"{out}/{name}")
             else:
                 write_partitioned(df, f"{out}/{name}", keys, sort)
-            stored = spark.read.parquet(f"{out}/{name}")
-            if name == "silver_cases":
-                enforce(check_cases(stored), strict)
-            if name == "silver_weather":
-                enforce(check_weather(stored), strict)
-            counts[name] = stored.count()
-        except Exception:
+            written = spark.read.parquet(f"{out}/{name}")
+            if name in QUALITY:
+                QUALITY[name](written).write.mode("overwrite").parquet(f"{out}/_quality/{name}")
+                enforce(spark.read.parquet(f"{out}/_quality/{name}"), strict)
+            counts[name] = written.count()
+        except Exception as failure:
             if strict:
                 raise
             counts[name] = None
-    # Load step: decide per listed file through the ledger (recorded in the run folder).
+            errors.append((name, f"{type(failure).__name__}: {failure}"))
+    spark.createDataFrame(errors, "table_name string, error string").write.mode("overwrite").parquet(f"{out}/_errors")
     actions = load_actions(file_manifest(spark, root), read_table(spark, root, "ingest_ledger"))
     actions.write.mode("overwrite").parquet(f"{out}/_load_actions")
+    load_files(read_table(spark, root, "raw_files"), serving or f"{out}/_serving")
     return spark.createDataFrame([(n, counts[n]) for n in STAGES], "table_name string, row_count bigint")
 
 

@@ -20,6 +20,7 @@ LANDED_TABLES = (
     "case_fetch_log",
     "landed_files",
     "ingest_ledger",
+    "raw_files",
     "documents",
 )
 
