@@ -4,7 +4,7 @@ import datetime
 import math
 
 from vigia.operators.quality import failed_rows
-from vigia.operators.surveillance import endemic_channel, reporting_delay
+from vigia.operators.surveillance import endemic_channel, evaluate_alerts, reporting_delay
 
 WEEK = datetime.date(2025, 1, 5)
 
@@ -56,3 +56,14 @@ def test_failed_rows(spark):
         ("gold_no_negative_cases", 1100015, 2024, 1, -2.0), ("gold_population_positive", 1100015, 2024, 1, 0.0),
         ("gold_population_positive", 1100015, 2024, 2, None), ("ml_features_complete", 1100015, 2024, 1, None)], key=str)
     assert {r.assertion for r in failed_rows(spark.range(1), silver, panel, features).collect()} == {f[0] for f in found} - {"brz_infodengue_not_empty"}
+
+
+def test_alerts_before_outbreaks(spark):
+    rows = [(1, w, level, incidence) for w, level, incidence in ((0, 3, 10.0), (1, 1, 400.0), (2, 4, 500.0), (3, 1, 20.0), (4, None, 350.0), (5, 4, 300.0), (7, 1, None))]
+    rows += [(1, 0, 2, 5.0), (2, 0, 4, 1.0), (2, 1, 3, 2.0), (2, None, 4, 900.0)]
+    silver = spark.createDataFrame([(g, None if w is None else WEEK + datetime.timedelta(7 * w), n, i) for g, w, n, i in rows],
+                                   "geocode long, data_inicio_semana date, nivel_alerta int, incidencia_100k double")
+    # One week ahead: 0-1 a hit, 3-4 missed, place 2 a false alarm.
+    assert [tuple(r) for r in evaluate_alerts(silver).orderBy("horizonte").collect()] == [
+        (1, 3, 2, 2, 1, 1, 1, 0.5, 0.5), (2, 2, 1, 1, 1, 0, 0, 1.0, 1.0), (3, 1, 1, 0, 0, 1, 0, 0.0, None), (4, 1, 1, 1, 1, 0, 0, 1.0, 1.0)]
+    assert [tuple(r)[1:] for r in evaluate_alerts(silver.limit(0)).collect()] == [(0, 0, 0, 0, 0, 0, None, None)] * 4

@@ -6,7 +6,7 @@ from tables import table
 
 from vigia.operators import quality as q
 from vigia.operators import stations as st
-from vigia.operators.weather import readings_wide
+from vigia.operators.weather import daily_weather, readings_wide
 
 FOLDER = "bronze/inmet/2024/"
 FILE = "INMET_{}_{}_{}_{}_01-01-2024_A_31-12-2024.CSV"
@@ -44,6 +44,20 @@ def test_wide_readings_keep_every_dated_line(spark, sf001):
     assert {(r.estacao_id, r.ano, r.hora_utc, r.data_medicao, r.precipitacao_total_horario_mm) for r in rows} == {("A001", 2024, 1300, datetime.date(2024, 1, 2), None)}
 
 
+def test_daily_weather_takes_one_line_per_hour(spark, sf001):
+    schema = spark.read.parquet(f"{sf001}/weather_readings.parquet").schema
+    old, new = (FOLDER + f"INMET_N_RO_A001_{name}_{day}-01-2024_A_31-12-2024.CSV" for name, day in (("VILA", "01"), ("ZONA", "02")))
+    rain, heat, most = "precipitacao_total_horario_mm", "temperatura_do_ar_bulbo_seco_horaria_c", "temperatura_maxima_na_hora_ant_aut_c"
+    lines = [{"file_path": old, "line_no": 10, "data": "2024/01/02", "hora_utc": "1300 UTC", rain: "9", heat: "99", most: "99"},
+             {"file_path": new, "line_no": 10, "data": "2024/01/02", "hora_utc": "1300 UTC", rain: "1,5", heat: "20", most: "22,5"},
+             {"file_path": old, "line_no": 11, "data": "2024/01/02", "hora_utc": "1400 UTC", rain: "2", heat: "30", most: "-9999"},
+             {"file_path": old, "line_no": 12, "data": "2024/01/03", "hora_utc": "0000 UTC"}]
+    rows = {r.data_medicao.day: r for r in daily_weather(spark.createDataFrame([tuple(x.get(c) for c in schema.names) for x in lines], schema)).collect()}
+    r = rows[2]
+    assert (r.estacao_nome, r.regiao, r.ano, r.mes, r.horas, r.temperatura_c, r.temperatura_max_c, r.precipitacao_mm, r.temperatura_min_c) == ("ZONA", "N", 2024, 1, 2, 25.0, 22.5, 3.5, None)
+    assert (rows[3].estacao_nome, rows[3].horas, rows[3].precipitacao_mm) == ("VILA", 1, None)
+
+
 def test_weather_rules(spark):
     day = datetime.date(2024, 1, 1)
     good = {"uf": "RO", "data_medicao": day, "temperatura_c": 20.0, "ano": 2024}

@@ -51,3 +51,25 @@ def endemic_channel(silver: DataFrame, year: int = 2025, width: float = 1.96) ->
         F.max(F.when(F.col("ano_epidemiologico") == year, F.col("casos"))).alias("casos"), F.count(before).cast("int").alias("anos_base"),
         F.avg(before).alias("media"), F.stddev_samp(before).alias("desvio")).where("casos is not null")
     return channel.withColumn("limite", F.col("media") + width * F.col("desvio")).withColumn("acima", F.col("casos") > F.col("limite"))
+
+
+def evaluate_alerts(silver: DataFrame, horizons: tuple[int, ...] = (1, 2, 3, 4), level: int = 3, outbreak: float = 300.0) -> DataFrame:
+    """How well alert levels of silver case rows warn of outbreaks some weeks later.
+
+    A week is an alert from `level` on and an outbreak above an incidence of
+    `outbreak`. Each municipality's weeks are compared with the week exactly
+    `horizonte` weeks later; weeks that are outbreaks already do not count.
+    """
+    weeks = silver.where("data_inicio_semana is not null").groupBy("geocode", "data_inicio_semana").agg(
+        F.max("nivel_alerta").alias("nivel"), F.max("incidencia_100k").alias("incidencia"))
+    place = Window.partitionBy("geocode").orderBy(F.unix_date("data_inicio_semana"))
+    later = F.array(*(F.struct(F.lit(h).alias("horizonte"), F.max("incidencia").over(place.rangeBetween(7 * h, 7 * h)).alias("depois")) for h in horizons))
+    pairs = weeks.withColumn("_later", later).where((F.col("nivel").isNotNull()) & (F.col("incidencia") <= outbreak)).select("nivel", F.explode("_later").alias("l")).where("l.depois is not null")
+    alert, follows = F.col("nivel") >= level, F.col("l.depois") > outbreak
+    counts = pairs.groupBy("l.horizonte").agg(
+        F.count("*").alias("pares"), F.count_if(alert).alias("alertas"), F.count_if(follows).alias("surtos"), F.count_if(alert & follows).alias("acertos"))
+    all_horizons = silver.sparkSession.createDataFrame([(h,) for h in horizons], "horizonte int").join(counts, "horizonte", "left").fillna(0)
+    hits = F.col("acertos").cast("double")
+    return all_horizons.select(
+        "horizonte", "pares", "alertas", "surtos", "acertos", (F.col("alertas") - F.col("acertos")).alias("falsos_alarmes"), (F.col("surtos") - F.col("acertos")).alias("surtos_perdidos"),
+        safe_div(hits, F.col("alertas")).alias("precisao"), safe_div(hits, F.col("surtos")).alias("sensibilidade"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.numbers import decimal_comma
+from vigia.functions.numbers import decimal_comma, exact_avg, exact_sum
 from vigia.functions.paths import (
     file_name,
     plain_year_folder,
@@ -146,18 +146,29 @@ def station_names(lines: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def weather_warehouse(readings: DataFrame) -> DataFrame:
-    """Warehouse variant of hourly weather on named columns: adds month,
-    hourly minimum and maximum temperature and wind speed; drops rows
-    without a date or station. Still one row per hour."""
-    dated = dated_lines(readings).filter(F.col("estacao_id").isNotNull())
-    return dated.select(
-        "estacao_id", "uf", "data_medicao", F.year("data_medicao").alias("ano"), F.month("data_medicao").alias("mes"),
-        "hora_utc",
-        decimal_comma("temperatura_do_ar_bulbo_seco_horaria_c").alias("temperatura_c"),
-        decimal_comma("temperatura_minima_na_hora_ant_aut_c").alias("temperatura_min_c"),
-        decimal_comma("temperatura_maxima_na_hora_ant_aut_c").alias("temperatura_max_c"),
-        decimal_comma("precipitacao_total_horario_mm").alias("precipitacao_mm"),
-        decimal_comma("umidade_relativa_do_ar_horaria_pct").alias("umidade_relativa_percent"),
-        decimal_comma("vento_velocidade_horaria_m_s").alias("vento_velocidade_m_s"),
-    )
+#: Daily name -> landed column and how a day's hours come together.
+DAILY_MEASURES = {
+    "temperatura_c": ("temperatura_do_ar_bulbo_seco_horaria_c", exact_avg),
+    "temperatura_max_c": ("temperatura_maxima_na_hora_ant_aut_c", F.max),
+    "temperatura_min_c": ("temperatura_minima_na_hora_ant_aut_c", F.min),
+    "precipitacao_mm": ("precipitacao_total_horario_mm", exact_sum),
+    "umidade_relativa_pct": ("umidade_relativa_do_ar_horaria_pct", exact_avg),
+    "vento_velocidade_ms": ("vento_velocidade_horaria_m_s", exact_avg),
+}
+
+
+def daily_weather(lines: DataFrame) -> DataFrame:
+    """One row per station and UTC day of the hourly lines that silver weather keeps.
+
+    `horas` tells how many hours the day has; missing ones are not made up for.
+    Of names that differ within a day, those of the greatest file name hold.
+    """
+    dated = dated_lines(lines).select(
+        *READING_KEY, "_start", "filename", "file_path", "line_no", *(decimal_comma(source).alias(name) for name, (source, _) in DAILY_MEASURES.items()))
+    best = F.max(F.struct("_start", "filename", "file_path", "line_no", *DAILY_MEASURES)).alias("_best")
+    hours = dated.groupBy(*READING_KEY).agg(best).select(*READING_KEY, "_best.*")
+    days = hours.groupBy("estacao_id", "data_medicao").agg(
+        F.max("filename").alias("_file"), F.count("*").cast("int").alias("horas"), *(together(name).alias(name) for name, (_, together) in DAILY_MEASURES.items()))
+    return days.select(
+        "estacao_id", station_part("_file", "name").alias("estacao_nome"), station_part("_file", "uf").alias("uf"), station_part("_file", "region").alias("regiao"),
+        "data_medicao", F.year("data_medicao").alias("ano"), F.month("data_medicao").alias("mes"), "horas", *DAILY_MEASURES)

@@ -287,6 +287,12 @@ def fill_municipal_climate(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def build_daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Daily weather per station as a warehouse table, partitioned by day."""
+    days = weather_ops.daily_weather(read_table(spark, root, "weather_readings"))
+    return stored(days, shared_dir(spark, "daily-weather"), ["data_medicao"], ["estacao_id", "uf"])
+
+
 def publish_gold_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Replace warehouse tables with the gold panels: week-start partitions,
     rows clustered by state and place within files. Tables live under the

@@ -195,3 +195,8 @@ def endemic_channel(spark: SparkSession, root: str, year: int = 2025) -> DataFra
     """Weeks of a year against the same weeks of earlier years."""
     return surveillance.endemic_channel(P.silver_cases(spark, root), year).select(
         "geocode", "semana_epidemiologica", "casos", "anos_base", "media", "desvio", "limite", "acima")
+
+
+def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Hits, false alarms and missed outbreaks of the alert levels, one to four weeks ahead."""
+    return surveillance.evaluate_alerts(P.silver_cases(spark, root))
