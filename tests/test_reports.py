@@ -76,6 +76,12 @@ def test_extreme_predictions(spark):
         "subestimados": [12, 11, 10, 9, 8], "melhores": [3, 1, 2, 4, 5, 6, 7, 8, 9, 10], "piores": [12, 11, 10, 9, 8, 7, 6]}
 
 
+def test_an_unknown_count_has_no_relative_error(spark):
+    """Made-up rows: feeds send -1 for an unknown count, and the greatest int must not overflow."""
+    found = ml.extreme_predictions(scored(spark, (1, 1, -1, 3.0), (2, 1, 9, 4.0), (3, 1, 2**31 - 1, 0.0))).where("lista = 'melhores'").orderBy("posicao").collect()
+    assert [(r.geocode, r.rel and round(r.rel, 3)) for r in found] == [(2, 0.5), (3, 1.0), (1, None)]
+
+
 def test_verdict(spark):
     told = lambda *x: tuple(spark.range(1).select(*ml.verdict(*x)).first())[3:]
     assert told(0.95, 0.05, 4.0) == ("confiavel", True) and told(0.95, 0.2, -6.0) == ("bom", False) and told(0.7, 0.0, None) == ("fraco", False) and told(None, None, 0.0) == ("fraco", True)
