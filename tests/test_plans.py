@@ -2,7 +2,8 @@
 
 import re
 
-from vigia.plans import gold, jobs
+from vigia.operators import ml
+from vigia.plans import gold, jobs, models
 from vigia.plans import pipeline as P
 
 
@@ -36,3 +37,12 @@ def test_the_landing_is_read_twice(spark, sf001, capsys):
     for job in (P.silver_cases, P.weekly_panel, gold.check_cases):
         scans = re.findall(r"Location: .*case_reports\.parquet.*\n(?:PushedFilters.*\n)?ReadSchema: (.*)", _plan(job(spark, sf001), capsys))
         assert len(scans) == 2, job
+
+
+def test_model_jobs_build_the_panel_once(spark, sf001, monkeypatch):
+    """Training, scoring and the report on it read the same stored panel."""
+    built, build, forest = [], P.weekly_panel, ml.forest
+    monkeypatch.setattr(P, "weekly_panel", lambda *args: built.append(args) or build(*args))
+    monkeypatch.setattr(ml, "forest", lambda features: forest(features, {"numTrees": 2, "maxDepth": 3, "seed": 1}))
+    assert models.error_by_group(spark, sf001).count() > 0
+    assert len(built) == 1
