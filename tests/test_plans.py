@@ -46,3 +46,10 @@ def test_model_jobs_build_the_panel_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(ml, "forest", lambda features: forest(features, {"numTrees": 2, "maxDepth": 3, "seed": 1}))
     assert models.error_by_group(spark, sf001).count() > 0
     assert len(built) == 1
+
+
+def test_metrics_are_computed_once(spark, capsys):
+    scored = spark.createDataFrame([("test", 1.0, 2.0)], "split string, label double, prediction double")
+    metrics = models._ordered_metrics(ml.regression_metrics(scored))
+    assert "Aggregate" not in _plan(metrics, capsys)
+    assert [tuple(r) for r in metrics.collect()] == [("train", 0, None, None, None), ("test", 1, 1.0, 1.0, None)]
