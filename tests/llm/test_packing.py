@@ -3,10 +3,14 @@
 import itertools
 import os
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from vigia.llm import packing
 from vigia.llm.packing import WordTokenizer, hilbert_keys, pack
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -25,6 +29,14 @@ def test_words_are_encoded_like_whole_texts(tokenizer, rows):
         assert np.frombuffer(encode(text), np.uint16).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_no_words_are_remembered_after_a_task():
+    with open(PATH, encoding="utf-8") as file:
+        vocabulary = SimpleNamespace(value=file.read())
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array(["one two three", "three four"])], names=["doc_id", "text"])
+    assert sum(b.num_rows for b in packing._tokenize(vocabulary)(iter([batch]))) == 2
+    assert not packing._tokenizer(vocabulary.value)._words
+
+
 def test_curve_visits_every_place_once_in_single_steps():
     places = np.array(list(itertools.product(range(8), repeat=3)))
     keys = hilbert_keys(places, 3)

@@ -1,8 +1,12 @@
 """Toxicity scores on documents that the model has not seen."""
 
 import random
+import tracemalloc
 import zlib
 
+import pyarrow as pa
+
+from vigia.llm import toxicity as module
 from vigia.llm.toxicity import remove_toxic, toxicity
 
 
@@ -30,3 +34,14 @@ def test_held_out_accuracy(spark):
     assert remove_toxic(docs, labels).count() == sum(not r.predicted for r in got)
     assert toxicity(docs, labels.limit(0)).where("score > 0").count() == 0
     assert toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_memory_does_not_grow_with_the_batch():
+    """Made-up texts of 8 MB in one batch."""
+    batch = pa.RecordBatch.from_arrays([pa.array([False, True] * 2000), pa.array(["lorem ipsum dolor sit " * 91] * 4000)], names=["toxic", "text"])
+    tracemalloc.start()
+    counted = sum(sum(part.column("toxic").to_pylist()) for part in module._count_features(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 2000 * len({w[:n] + str(n) for w in ("lorem", "ipsum", "dolor", "sit") for n in (4, 5, 6, 99)})
+    assert peak < 120 << 20
