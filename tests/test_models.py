@@ -29,6 +29,14 @@ def test_forest_learns_held_out_signal(spark):
     assert m["test"].r2 > 0.9
 
 
+def test_kept_places_do_not_change_the_forest(spark):
+    rows = _rows(spark, 200)
+    kept = ml.forest(["a", "b"], {**ml.FOREST, "numTrees": 5})
+    walked = kept.copy({kept.getStages()[-1].cacheNodeIds: False})
+    assert kept.getStages()[-1].getCacheNodeIds() and not walked.getStages()[-1].getCacheNodeIds()
+    assert kept.fit(rows).stages[-1].toDebugString.split("\n")[1:] == walked.fit(rows).stages[-1].toDebugString.split("\n")[1:]
+
+
 def test_boosted_keeps_the_best_rounds(spark, tmp_path):
     rows = ml.add_missing_flags(_rows(spark, missing=0.1), ["a", "b"]).withColumn("_valid", F.col("id") % 5 == 0)
     train = rows.filter(F.col("split") == "train")
