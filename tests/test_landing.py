@@ -50,6 +50,22 @@ def test_newest_version_wins(spark, lines, tmp_path):
     assert len(before.keys() - files().keys()) == 1
 
 
+def test_places_share_folders(spark, tmp_path):
+    path = str(tmp_path / "landing")
+
+    def refreshed(places, day, casos):
+        rows = [("dengue", 2025, place, line, casos, None, day) for place in places for line in (1, 2)]
+        versions = spark.createDataFrame(rows, "disease string, year int, geocode long, line_no int, casos int, fetch_id long, versao timestamp_ntz")
+        landed = refresh_landing(versions, path, ing.PLACE_YEAR, ["versao", "fetch_id"])
+        return sorted((r.geocode or 0, r.line_no, r.casos) for r in landed.collect())
+
+    places = [None, *range(1100001, 1100200)]
+    refreshed(places, DAYS[0], 1)
+    assert len([d for d, _, files in os.walk(path) if any(f.endswith(".parquet") for f in files)]) <= 16
+    newer = [None, 1100007, 1100150]
+    assert refreshed(newer, DAYS[1], 2) == sorted((place or 0, line, 2 if place in newer else 1) for place in places for line in (1, 2))
+
+
 def test_refreshing_twice_changes_nothing(spark, odd, tmp_path):
     runs = [sorted(map(str, refresh_case_landing(spark, odd, str(tmp_path / "landing")).collect())) for _ in range(2)]
     assert runs[0] and runs[0] == runs[1]

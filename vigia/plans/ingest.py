@@ -51,9 +51,9 @@ def load_serving_tables(spark: SparkSession, root: str, base: str | None = None,
 
 
 def refresh_case_landing(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
-    """Weekly refresh of the case landing, one folder per disease, year and
-    municipality under `landing` (by default a new one): the newest file or
-    whole-year response of each replaces what is landed."""
+    """Weekly refresh of the case landing under `landing` (by default a new one),
+    which has folders by disease, year and group of municipalities: the newest
+    file or whole-year response of each municipality's year replaces what is landed."""
     versions = ing.landed_place_years(P.current_cases(spark, root)).unionByName(ing.fetched_place_years(read_table(spark, root, "case_fetch_log")))
     landed = refresh_landing(ing.newest_place_years(versions), landing or shared_dir(spark, "case-landing"), ing.PLACE_YEAR, ["versao", "fetch_id"])
     return landed.select(*ing.PLACE_YEAR, *ing.WEEKLY_VALUES, "fetch_id", "versao")
